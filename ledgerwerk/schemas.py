@@ -105,7 +105,7 @@ FT_POSTING_F = TableSpec(
      C("debet_account_rk", T.LongType(), False, comment="debited account"),
      C("credit_amount", MONEY, comment="amount in the credited account's currency"),
      C("debet_amount", MONEY, comment="amount in the debited account's currency")),
-    partition_by=("oper_date",), comment="double-entry postings, no key")
+    comment="double-entry postings, no key")
 
 MD_ACCOUNT_D = TableSpec(
     "ds", "md_account_d",
@@ -208,3 +208,21 @@ ETL_LOGS = TableSpec(
      C("rows_processed", T.LongType()),
      C("error_message", T.StringType())),
     key=("log_id",), comment="audit log of job runs")
+
+QUARANTINE = TableSpec(
+    "ds", "quarantine_lines",
+    (C("file_name", T.StringType()), C("line_no", T.LongType()), C("target_table", T.StringType()),
+     C("column_name", T.StringType()), C("raw_value", T.StringType()), C("reason", T.StringType())),
+    comment="landed lines left out of a load, with the reason")
+
+INCREMENTAL_POSTINGS = TableSpec(
+    "ds", "ft_posting_f_increments",
+    (C("oper_date", T.DateType()), C("credit_account_rk", T.LongType()), C("debet_account_rk", T.LongType()),
+     C("credit_amount", MONEY), C("debet_amount", MONEY), C("file_name", T.StringType())),
+    partition_by=("file_name",), comment="postings appended file by file")
+
+LOAD_PROGRESS = TableSpec(
+    "logs", "load_progress",
+    (C("job", T.StringType()), C("item", T.StringType()), C("rows", T.LongType()),
+     C("done_at", T.TimestampNTZType())),
+    comment="completed units of restartable jobs")

@@ -110,11 +110,15 @@ class Warehouse:
             self.spark.conf.set(key, before)
 
     def _ordered(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
+        """Columns in the catalog table's order (partition columns last), cast to their types."""
+        types = {c.name: c.dtype for c in spec.columns}
+        order = self.spark.table(self.name(spec)).columns
+        return df.select(*[F.col(c).cast(types[c]) for c in order])
 
     def replace_all(self, spec: TableSpec, df: DataFrame, staged: bool = False) -> int:
         """Replace the whole contents of a table in one overwrite; returns rows written."""
         self.ensure(spec)
+        self.ensure(spec)
         rows = df if staged else self.stage(self._ordered(spec, df))
         self._insert(spec, rows, overwrite=True, mode="static")
         self.spark.catalog.refreshTable(self.name(spec))
