@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 # Accepted date layouts, tried in this order: day.month.year, year-month-day,
 # day-month-year, yyyymmdd (exactly 8 digits), month/day/year; day and month
 # take 1 or 2 digits, the year exactly 4.
-DATE_LAYOUTS = (
-    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$", (3, 2, 1)),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3)),
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 2, 1)),
-    (r"^(\d{4})(\d{2})(\d{2})$", (1, 2, 3)),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2)),
-)
+DATE_LAYOUTS = ("d.M.yyyy", "yyyy-M-d", "d-M-yyyy", "yyyyMMdd", "M/d/yyyy")
+DATE_SHAPE = r"^(\d{1,2}[.-]\d{1,2}[.-]\d{4}|\d{4}-\d{1,2}-\d{1,2}|\d{8}|\d{1,2}/\d{1,2}/\d{4})$"
 
 INTEGER_PATTERN = r"^[+-]?\d+$"
 AMOUNT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -26,13 +21,8 @@ def is_null_word(value: Column) -> Column:
 
 def parse_date(value: Column) -> Column:
     """The first layout that reads the text as a real calendar date, else null."""
-    candidates = []
-    for pattern, (y, m, d) in DATE_LAYOUTS:
-        iso = F.concat_ws("-", F.regexp_extract(value, pattern, y),
-                          F.lpad(F.regexp_extract(value, pattern, m), 2, "0"),
-                          F.lpad(F.regexp_extract(value, pattern, d), 2, "0"))
-        candidates.append(F.when(value.rlike(pattern), iso.try_cast("date")))
-    return F.coalesce(*candidates)
+    tries = [F.call_function("try_to_date", value, F.lit(fmt)) for fmt in DATE_LAYOUTS]
+    return F.when(value.rlike(DATE_SHAPE), F.coalesce(*tries))
 
 
 def date_status(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwerk.functions.text import date_status, is_null_word, parse_amount, parse_date, parse_integer
+from ledgerwerk.functions.text import is_null_word, parse_amount, parse_date, parse_integer
 from ledgerwerk.schemas import DETAIL_BY_NAME, DETAIL_TABLES, TableSpec
 from ledgerwerk.sources.landing import LandingArea, trim_text
 
@@ -48,17 +48,23 @@ LIMITS = {f"{s.name}.{c}": n for s in DETAIL_TABLES for c, n in s.length_limits.
 # -- long shape: one row per cell ---------------------------------------------------
 
 def typed_cells(area: LandingArea) -> DataFrame:
-    """Every mapped cell of header-passing files: raw, cleaned, kind, typed value, date status."""
-    cells = area.cells()
-    kind = _lit_map(COLUMN_KIND)[F.col("column_name")]
-    clean = trim_text(F.col("raw"))
-    return cells.select(
+    """Every mapped cell of header-passing files: raw, cleaned, kind, typed value, date status.
+
+    Cleaning, parsing and classifying are separate projections so each
+    regular expression is evaluated once per cell.
+    """
+    cells = area.cells().select(
         "file_name", "line_no", "target_table", "column_name", "column_pos", "raw",
-        clean.alias("value"), kind.alias("kind"),
-        F.when(kind == "date", F.when(~is_null_word(clean), parse_date(clean))).alias("date_value"),
-        F.when(kind == "date", date_status(clean)).alias("date_status"),
-        F.when(kind == "integer", parse_integer(clean).cast("decimal(38,8)"))
-         .when(kind == "amount", parse_amount(clean)).alias("number_value"))
+        trim_text(F.col("raw")).alias("value"), _lit_map(COLUMN_KIND)[F.col("column_name")].alias("kind"))
+    is_date = F.col("kind") == "date"
+    parsed = cells.select(
+        "*", (is_date & is_null_word(F.col("value"))).alias("_null_word"),
+        F.when(is_date & ~is_null_word(F.col("value")), parse_date(F.col("value"))).alias("date_value"),
+        F.when(F.col("kind") == "integer", parse_integer(F.col("value")).cast("decimal(38,8)"))
+         .when(F.col("kind") == "amount", parse_amount(F.col("value"))).alias("number_value"))
+    status = (F.when(~is_date, F.lit(None).cast("string")).when(F.col("_null_word"), F.lit("null"))
+              .when(F.col("date_value").isNotNull(), F.lit("ok")).otherwise(F.lit("invalid")))
+    return parsed.withColumn("date_status", status).drop("_null_word")
 
 
 def rejected_lines(cells: DataFrame) -> DataFrame:
@@ -90,36 +96,41 @@ def constraint_violations(cells: DataFrame) -> DataFrame:
 def typed_rows(area: LandingArea, spec: TableSpec) -> DataFrame:
     """Lines of a table's header-passing files with cleaned, typed columns and line checks.
 
-    Adds `_rejected` (an unreadable date), `_violation` (NOT NULL or length).
+    Adds `_rejected` (an unreadable date) and `_violation` (NOT NULL or length).
     """
+    names = spec.mapped_columns
     raw = area.table_rows(spec)
-    cols, invalid, violation = [], [], []
-    for name in spec.mapped_columns:
+    clean = raw.select("file_name", "line_no", *[trim_text(F.col(n)).alias(n) for n in names])
+    typed, invalid, violation = [], [], []
+    for name in names:
         col = spec.column(name)
-        clean = trim_text(F.col(name))
         kind = _kind(col.dtype)
+        c = F.col(name)
         if kind == "date":
-            typed = F.when(~is_null_word(clean), parse_date(clean))
-            invalid.append(date_status(clean) == "invalid")
+            value = F.when(~is_null_word(c), parse_date(c))
+            typed.append(value.alias(name))
+            typed.append((~is_null_word(c) & value.isNull()).alias(f"_bad_{name}"))
+            invalid.append(F.col(f"_bad_{name}"))
         elif kind == "integer":
-            typed = parse_integer(clean).try_cast(col.dtype)
+            typed.append(parse_integer(c).try_cast(col.dtype).alias(name))
         elif kind == "amount":
-            typed = parse_amount(clean).try_cast(col.dtype)
+            typed.append(parse_amount(c).try_cast(col.dtype).alias(name))
         else:
-            typed = clean
+            typed.append(c.alias(name))
             if col.max_length:
-                violation.append(F.coalesce(F.length(clean) > col.max_length, F.lit(False)))
+                typed.append(F.coalesce(F.length(c) > col.max_length, F.lit(False)).alias(f"_long_{name}"))
+                violation.append(F.col(f"_long_{name}"))
         if not col.nullable:
-            violation.append(typed.isNull())
-        cols.append(typed.alias(name))
+            violation.append(F.col(name).isNull())
+    parsed = clean.select("file_name", "line_no", *typed)
     rejected = F.lit(False)
     for cond in invalid:
         rejected = rejected | cond
     broken = F.lit(False)
     for cond in violation:
         broken = broken | cond
-    return raw.select("file_name", "line_no", *cols, rejected.alias("_rejected"),
-                      (~rejected & broken).alias("_violation"))
+    return parsed.select("file_name", "line_no", *names, rejected.alias("_rejected"),
+                         (~rejected & broken).alias("_violation"))
 
 
 def key_text(spec: TableSpec) -> Column:
@@ -134,7 +145,7 @@ def repeated_keys(area: LandingArea) -> DataFrame:
     for spec in DETAIL_TABLES:
         if not spec.key:
             continue
-        rows = typed_rows(area, spec).where(~F.col("_rejected"))
+        rows = typed_rows(area, spec).checkpoint(eager=True).where(~F.col("_rejected"))
         for k in spec.key:
             rows = rows.where(F.col(k).isNotNull())
         parts.append(rows.select(F.lit(spec.name).alias("target_table"), key_text(spec).alias("key_text"),
@@ -155,7 +166,7 @@ def loading_files(area: LandingArea, spec: TableSpec) -> tuple[list[str], dict[s
     """
     checks = area.header_check().where(F.col("target_table") == spec.name) \
         .select("file_name", "ok", "missing_columns").collect()
-    rows = typed_rows(area, spec)
+    rows = typed_rows(area, spec).checkpoint(eager=True)
     bad = {r[0]: r[1] for r in rows.where(~F.col("_rejected")).groupBy("file_name")
            .agg(F.count_if("_violation")).collect()}
     clashes: dict[str, set[str]] = {}
@@ -187,7 +198,7 @@ def loading_files(area: LandingArea, spec: TableSpec) -> tuple[list[str], dict[s
 
 
 def loaded_rows(area: LandingArea, spec: TableSpec, files: list[str]) -> DataFrame:
-    rows = typed_rows(area, spec).where(~F.col("_rejected") & F.col("file_name").isin(files))
+    rows = typed_rows(area, spec).checkpoint(eager=True).where(~F.col("_rejected") & F.col("file_name").isin(files))
     return rows.select("file_name", *spec.mapped_columns)
 
 

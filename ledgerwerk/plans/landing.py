@@ -16,8 +16,10 @@ from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Run, Warehouse
 
 
-def _area(spark: SparkSession, data_dir: str) -> LandingArea:
-    return LandingArea(DetailLayer(spark, data_dir).landing)
+def _area(spark: SparkSession, data_dir: str, parse_once: bool = False) -> LandingArea:
+    Warehouse.for_data(spark, data_dir)
+    area = LandingArea(DetailLayer(spark, data_dir).landing)
+    return area.materialize() if parse_once else area
 
 
 def csv_dialect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +78,15 @@ def check_not_null_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by two or more landed lines of a keyed table."""
-    return ingest.repeated_keys(_area(spark, data_dir))
+    return ingest.repeated_keys(_area(spark, data_dir, parse_once=True))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One loadability verdict per landed file."""
-    area = _area(spark, data_dir)
+    area = _area(spark, data_dir, parse_once=True)
     files = area.header_check().select("file_name", "target_table", "delimiter", "data_lines",
                                        F.col("ok").alias("header_ok"))
-    cells = ingest.typed_cells(area)
+    cells = ingest.typed_cells(area).checkpoint(eager=True)
     rejected = ingest.rejected_lines(cells).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_lines"))
     violations = ingest.constraint_violations(cells).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("violations"))
@@ -137,7 +139,7 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec) -> dict:
 
 def _load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     wh = Warehouse.for_data(spark, data_dir)
-    load_table(wh, _area(spark, data_dir), spec)
+    load_table(wh, _area(spark, data_dir, parse_once=True), spec)
     return wh.table(spec).select(*spec.mapped_columns)
 
 
@@ -178,7 +180,7 @@ LAYER_RESULT = ("table_name string, status string, rows_loaded bigint, rows_reje
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six detail tables in order, stopping at the first table that fails."""
     wh = Warehouse.for_data(spark, data_dir)
-    area = _area(spark, data_dir)
+    area = _area(spark, data_dir, parse_once=True)
     results = []
     with Run(wh, "LOAD_DETAIL_LAYER", log_start=True):
         present = {r[0] for r in area.files().select("target_table").distinct().collect()}
@@ -205,7 +207,7 @@ def incremental_posting_load(spark: SparkSession, data_dir: str) -> DataFrame:
     file recorded as done; files already recorded are skipped.
     """
     wh = Warehouse.for_data(spark, data_dir)
-    area = _area(spark, data_dir)
+    area = _area(spark, data_dir, parse_once=True)
     job = "incremental_posting_load"
     done = {r[0] for r in wh.table(LOAD_PROGRESS).where(F.col("job") == job).select("item").collect()}
     loaded, skipped = ingest.loading_files(area, FT_POSTING_F)

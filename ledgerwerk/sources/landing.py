@@ -91,6 +91,18 @@ class LandingArea:
 
     def __init__(self, lines: DataFrame):
         self.lines = lines.select("file_name", "line_no", "line")
+        self._checked: DataFrame | None = None
+        self._rows: DataFrame | None = None
+
+    def materialize(self) -> "LandingArea":
+        """Parse once: checkpoint the header verdicts and the split lines.
+
+        Jobs that read the landing area several times (one pass per table or
+        per check) then start from the stored cells instead of re-parsing.
+        """
+        self._checked = self.header_check().checkpoint(eager=True)
+        self._rows = self._parse(self._checked).checkpoint(eager=True)
+        return self
 
     def files(self) -> DataFrame:
         """Per file: target table, BOM, delimiter, header cells and data-line count."""
@@ -105,6 +117,8 @@ class LandingArea:
 
     def header_check(self) -> DataFrame:
         """Per file: mapped columns missing from the header, unmapped extras, ok."""
+        if self._checked is not None:
+            return self._checked
         mapped = _table_map(lambda s: F.array(*[F.lit(c) for c in mapped_columns(s)]))
         f = self.files().withColumn("_mapped", mapped[F.col("target_table")])
         header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
@@ -117,13 +131,14 @@ class LandingArea:
     def rows(self, only_ok: bool = True) -> DataFrame:
         """Data lines of (header-passing) files with their cells: file_name, line_no, target_table,
         header, cells."""
-        checked = self.header_check()
-        if only_ok:
-            checked = checked.where("ok")
-        files = checked.select("file_name", "target_table", "delimiter", "header")
+        rows = self._rows if self._rows is not None else self._parse(self.header_check())
+        return rows.where("ok") if only_ok else rows
+
+    def _parse(self, checked: DataFrame) -> DataFrame:
+        files = checked.select("file_name", "target_table", "delimiter", "header", "ok")
         data = self.lines.where(F.col("line_no") > 1)
         joined = data.join(files, "file_name")
-        return joined.select("file_name", "line_no", "target_table", "header",
+        return joined.select("file_name", "line_no", "target_table", "header", "ok",
                              split_cells(clean_line(F.col("line"), F.col("line_no")), F.col("delimiter"))
                              .alias("cells"))
 
