@@ -34,12 +34,19 @@ def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 class MartBuilder:
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                 postings_filter=None):
         self.spark = spark
         self.detail = DetailLayer(spark, data_dir)
+        self.postings_filter = postings_filter
         self.wh = warehouse or Warehouse.for_data(spark, data_dir)
         self._rates: RateCalendar | None = None
 
+    @property
+    def postings(self) -> DataFrame:
+        p = self.detail.postings
+        return p if self.postings_filter is None else p.where(self.postings_filter)
+
     @property
     def rates(self) -> RateCalendar:
         if self._rates is None:
@@ -65,7 +72,7 @@ class MartBuilder:
 
     def posting_days(self, first: dt.date | None = None, last: dt.date | None = None) -> list[dt.date]:
         """Distinct posting days (one row per calendar day reaches the driver)."""
-        p = self.detail.postings.select("oper_date")
+        p = self.postings.select("oper_date")
         if first:
             p = p.where(F.col("oper_date") >= F.lit(first))
         if last:
@@ -86,7 +93,7 @@ class MartBuilder:
         else:
             cond = F.col("oper_date").isin(days)
         with Run(self.wh, "P_FILL_ACCOUNT_TURNOVER") as run:
-            rows = account_turnover(self.detail.postings, self.detail.accounts, self.rates, cond)
+            rows = account_turnover(self.postings, self.detail.accounts, self.rates, cond)
             run.rows = self.wh.replace_slices(ACCOUNT_TURNOVER, rows, days)
         return days
 
