@@ -102,7 +102,7 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loads ---------------------------------------------------------------------------
 
-def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec) -> dict:
+def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bool = True) -> dict:
     """Full-refresh load of one detail table from its landed files.
 
     The loaded rows replace the table in one overwrite; rejected lines go to
@@ -126,8 +126,9 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec) -> dict:
             raise RuntimeError(f"no file of {spec.name} loads: " + "; ".join(f"{k}: {v}" for k, v in skipped.items()))
         rows = ingest.loaded_rows(area, spec, loaded).drop("file_name")
         result["rows_loaded"] = wh.replace_all(spec, rows)
-        kept = wh.table(QUARANTINE).where(F.col("target_table") != spec.name)
-        result["rows_rejected"] = wh.replace_all(QUARANTINE, wh.stage(kept.unionByName(rejects)))
+        if quarantine:
+            kept = wh.table(QUARANTINE).where(F.col("target_table") != spec.name)
+            wh.replace_all(QUARANTINE, wh.stage(kept.unionByName(rejects)))
         result["rows_rejected"] = rejects.count()
         result["status"] = "COMPLETED"
         log.record(process, start, dt.datetime.now(), "COMPLETED", result["rows_loaded"])
@@ -190,10 +191,14 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
                 results.append({"table_name": spec.name, "status": "FAILED", "rows_loaded": 0, "rows_rejected": 0,
                                 "files_skipped": 0, "error": f"no landed file for {spec.name}"})
                 break
-            res = load_table(wh, area, spec)
+            res = load_table(wh, area, spec, quarantine=False)
             results.append(res)
             if res["status"] != "COMPLETED":
                 break
+        attempted = [r["table_name"] for r in results if r["status"] == "COMPLETED"]
+        kept = wh.table(QUARANTINE).where(~F.col("target_table").isin(attempted))
+        wh.replace_all(QUARANTINE, wh.stage(kept.unionByName(_rejects(area).where(
+            F.col("target_table").isin(attempted)))))
     rows = [tuple(r[k] for k in ("table_name", "status", "rows_loaded", "rows_rejected", "files_skipped", "error"))
             for r in results]
     return spark.createDataFrame(rows, LAYER_RESULT)
