@@ -15,7 +15,7 @@ class LedgerCheckError(RuntimeError):
 def fail_if_any(df, message: str, sample: int = 5) -> None:
     """Raise LedgerCheckError when `df` has rows.
 
-    Only `sample` rows ever reach the driver, so the check is safe on a
+    Only `sample` rows ever reach the Spark driver, so the check is safe on a
     violation set of any size.
     """
     rows = df.limit(sample).collect()

@@ -71,7 +71,7 @@ class MartBuilder:
         return run.rows
 
     def posting_days(self, first: dt.date | None = None, last: dt.date | None = None) -> list[dt.date]:
-        """Distinct posting days (one row per calendar day reaches the driver)."""
+        """Distinct posting days (one row per calendar day reaches the Spark driver)."""
         p = self.postings.select("oper_date")
         if first:
             p = p.where(F.col("oper_date") >= F.lit(first))

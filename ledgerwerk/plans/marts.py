@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ledgerwerk.operators.report import (KEYS, REPORT_COLUMNS, _info, consistency_check, form_101_strict as
                                          strict_sheet, ledger_balances, ledger_turnovers, report_period)
 from ledgerwerk.operators.balances import opening_snapshot as snapshot_rows
-from ledgerwerk.operators.turnover import TURNOVER_COLUMNS, account_turnover_strict as strict_rows
+from ledgerwerk.operators.turnover import TURNOVER_COLUMNS, account_turnover as turnover_rows
+from ledgerwerk.operators.turnover import account_turnover_strict as strict_rows
 from ledgerwerk.plans.builder import BALANCE_COLUMNS, SEED, SPAN_END, MartBuilder, day_range
 from ledgerwerk.schemas import ACCOUNT_BALANCE
+from ledgerwerk.sources.warehouse import Run
 
 BALANCE_DAY = dt.date(2018, 3, 1)
 REPORT_DATE = dt.date(2018, 2, 1)
@@ -180,7 +182,6 @@ def nightly_close(spark: SparkSession, data_dir: str, report_date=CLOSE_DATE) ->
     """Month close for `report_date`: snapshot, turnover and balances through the month end, then Form 101."""
     b = MartBuilder(spark, data_dir)
     from_date, to_date = report_period(report_date)
-    from ledgerwerk.sources.warehouse import Run
     with Run(b.wh, f"NIGHTLY_CLOSE for {report_date}"):
         b.fill_snapshot(SEED)
         b.fill_turnover(last=to_date)
@@ -226,7 +227,6 @@ def ledger_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_period_turnovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debit and credit turnover of January 2018 per ledger, chapter and side."""
-    from ledgerwerk.operators.turnover import account_turnover as turnover_rows
     b = MartBuilder(spark, data_dir)
     first, last = report_period(REPORT_DATE)
     turns = turnover_rows(b.detail.postings, b.detail.accounts, b.rates,

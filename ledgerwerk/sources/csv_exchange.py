@@ -30,13 +30,13 @@ def _quote(name: str) -> str:
 
 
 def export_csv(df: DataFrame, target: str) -> None:
-    """Write `df` as a CSV file set under `target` (replacing an earlier export there)."""
+    """Write `df` as a CSV file set into the new folder `target`; an existing folder is an error."""
     spark = df.sparkSession
     header = ",".join(_quote(c) for c in df.columns)
-    spark.createDataFrame([(header,)], "line string").coalesce(1).write.mode("overwrite").text(f"{target}/header")
+    spark.createDataFrame([(header,)], "line string").coalesce(1).write.mode("errorifexists").text(f"{target}/header")
     text = df.select(*[F.col(f.name).cast("string") if isinstance(f.dataType, T.DecimalType) else F.col(f.name)
                        for f in df.schema.fields])
-    text.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{target}/data")
+    text.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(f"{target}/data")
 
 
 def export_lines(spark: SparkSession, target: str) -> DataFrame:
