@@ -136,7 +136,9 @@ class Warehouse:
         rows = self.stage(self._ordered(spec, df))
         present = {r[0] for r in rows.select(col).distinct().collect()}
         if present:
-            self._insert(spec, rows, overwrite=True, mode="dynamic")
+            # One writer per slice: each partition's rows meet in one task, so a
+            # slice is written as few files instead of one file per input task.
+            self._insert(spec, rows.repartition(col), overwrite=True, mode="dynamic")
         for value in sorted(set(slices or ()) - present):
             self.clear_slice(spec, value)
         self.spark.catalog.refreshTable(self.name(spec))
