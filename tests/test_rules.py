@@ -236,3 +236,10 @@ def test_plans_push_filters_and_avoid_python_and_cartesian(spark):
 
 def test_test_data_folder_is_named():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_balance_job_stops_on_accounts_without_opening_balance(spark):
+    from ledgerwerk.plans import marts
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    with pytest.raises(LedgerCheckError):
+        marts.account_balance_range(spark, odd)
