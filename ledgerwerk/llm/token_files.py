@@ -20,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ MAGIC = b"EFTOKENS"
 _HEAD = struct.Struct("<8sBBIqQ")
 #: Ids in one file, after which the next begins.  A single longer document still stays whole.
 IDS_PER_FILE = 16_000_000
-#: Text pieces a task remembers before it starts anew; bounds its memory at roughly 250 MB.
-PIECE_LIMIT = 1_000_000
+#: Text pieces a task remembers before it starts anew; bounds its memory at roughly 300 MB.
+PIECE_LIMIT = 700_000
 
 _RUN_OF_SPACES = re.compile(r" (?=\s|$)")
 _WORD_STARTS = re.compile(r"(?= \S)")
@@ -77,6 +78,12 @@ class TokenIds:
         return self.pieces[first] + b"".join(map(self.after_space.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """The encoder of a tokenizer file, kept with its known words while a Python worker lives."""
+    return TokenIds(path)
+
+
 class _Pieces(dict):
     def __init__(self, encode):
         super().__init__({"": b""})
@@ -174,7 +181,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     end = array.array("I", [end_id]).tobytes()
 
     def write(batches):
-        encode, (store, root) = TokenIds(tokenizer), _open(folder)
+        encode, (store, root) = token_ids(tokenizer), _open(folder)
         store.create_dir(root, recursive=True)
         part, doc_ids, ids, size, number = TaskContext.get().partitionId(), [], [], 0, 0
 
