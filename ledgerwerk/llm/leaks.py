@@ -37,9 +37,8 @@ def _slot(found: np.ndarray) -> np.ndarray:
     return (found * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)
 
 
-def align(passage: bytes, text: bytes) -> tuple[int, int]:
-    """(fewest edits, end in `text`) of `passage` starting anywhere in `text`, within the band that fits."""
-    width = max(len(text) - len(passage), 0) + 1
+def align(passage: bytes, text: bytes, width: int) -> tuple[int, int]:
+    """(fewest edits, end in `text`) of `passage` along the first `width` diagonals of `text`."""
     letters = np.frombuffer(text.ljust(len(passage) + width, b"\0"), np.uint8)
     steps, cost = np.arange(width), np.zeros(width, dtype=np.int64)
     for i, letter in enumerate(passage):
@@ -114,17 +113,17 @@ class PassageFinder:
             if doc >= len(texts):
                 continue
             doc_id, text = texts[doc]
-            from_ = max(low - edits - int(starts[doc]), 0)
-            part = text[from_:max(high + len(passage) + edits - int(starts[doc]), 0)]
+            from_, width = low - edits - int(starts[doc]), high - low + 2 * edits + 1
+            part = b"\0" * -from_ + text[max(from_, 0):max(from_ + width + len(passage), 0)]
             at = part.find(passage)
             if at >= 0:
                 cost, begin, end = 0, from_ + at, from_ + at + len(passage)
             else:
-                cost, stop = align(passage, part)
+                cost, stop = align(passage, part, width)
                 if cost > edits:
                     continue
-                _, back = align(passage[::-1], part[:stop][::-1])
-                begin, end = from_ + stop - back, from_ + stop
+                _, back = align(passage[::-1], part[:stop][::-1], 2 * edits + 1)
+                begin, end = max(from_ + stop - back, 0), min(from_ + stop, len(text))
             if (doc, number, begin) not in seen:
                 seen.add((doc, number, begin))
                 yield doc_id, item, begin, end, cost

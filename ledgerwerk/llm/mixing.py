@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
 
     `weight` is the source's share of the mix and `position` (0 to 1) orders the rows so that all sources run
     out together.  The budget is the smallest that reads every source whole, so no document is lost.
-    A null source is a source of its own.  A source is cut off at whole blocks.
+    A null source is a source of its own, one without words is read once, and each ends at a whole block.
     """
     counted = stored(token_counts(docs), "token-counts")
     sources = stored(counted.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source-tokens")
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
     size = F.greatest("tokens", F.lit(1)).cast("double")
     plan = sources.select(
         F.col("source").alias("mixed"), F.pow(size, F.lit(exponent)).alias("share"),
-        F.pow(size / largest, F.lit(exponent - 1)).alias("epochs"),
+        F.when(F.col("tokens") > 0, F.pow(size / largest, F.lit(exponent - 1))).otherwise(1.0).alias("epochs"),
         F.greatest(F.ceil(size / BLOCK_TOKENS), F.lit(LEAST_BLOCKS)).alias("blocks")).select(
         "mixed", (F.col("share") / totals["all"]).alias("weight"), "epochs", "blocks")
     dealt = counted.join(plan, F.col("source").eqNullSafe(F.col("mixed"))).withColumn(
