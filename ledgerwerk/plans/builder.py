@@ -9,6 +9,7 @@ downstream step never recomputes an upstream one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgerwerk.operators.balances import balance_day, balance_range, opening_sn
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import REPORT_COLUMNS, form_101, report_period
 from ledgerwerk.operators.turnover import TURNOVER_COLUMNS, account_turnover
-from ledgerwerk.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, F101_ROUND_F
+from ledgerwerk.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, F101_ROUND_F, LOAD_PROGRESS
 from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Run, Warehouse
 
@@ -25,8 +26,9 @@ SEED = dt.date(2017, 12, 31)
 SPAN_END = dt.date(2018, 6, 30)
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
 
-# Marts already built in this session, per warehouse root: the last balance day.
-_BUILT: dict[tuple[str, str], dt.date] = {}
+#: Progress rows under this name tell which input the stored marts were built from, and through which day.
+HISTORY, STALE = "mart_history", "stale"
+INPUTS = ("ft_posting_f", "ft_balance_f", "md_account_d", "md_exchange_rate_d")
 
 
 def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -114,23 +116,53 @@ class MartBuilder:
         return run.rows
 
     def fill_reports(self, report_dates) -> list[dt.date]:
-        """Form 101 for each report date from the stored marts, one slice per period."""
-        periods = [report_period(r) for r in report_dates]
-        with Run(self.wh, "FILL_F101_ROUND_F for " + ", ".join(str(r) for r in report_dates)) as run:
-            rows = form_101(self.balances(), self.turnover(), self.detail.accounts, self.detail.ledger,
-                            report_dates)
-            run.rows = self.wh.replace_slices(F101_ROUND_F, rows, [f for f, _ in periods])
-        return [f for f, _ in periods]
+        """Form 101 for each report date from the stored marts: one slice and one audit row per period."""
+        periods = {r: report_period(r)[0] for r in report_dates}
+        log, start = self.wh.audit(), dt.datetime.now()
+        try:
+            rows = form_101(self.balances(), self.turnover(), self.detail.accounts, self.detail.ledger, report_dates)
+            self.wh.replace_slices(F101_ROUND_F, rows, list(periods.values()))
+            counts = {r[0]: r[1] for r in self.reports().where(F.col("from_date").isin(list(periods.values())))
+                      .groupBy("from_date").count().collect()}
+        except Exception as exc:
+            for r in report_dates:
+                log.record(f"FILL_F101_ROUND_F for {r}", start, dt.datetime.now(), "FAILED", None, str(exc))
+            raise
+        for r, first in periods.items():
+            log.record(f"FILL_F101_ROUND_F for {r}", start, dt.datetime.now(), "COMPLETED", counts.get(first, 0))
+        return list(periods.values())
+
+    # -- what the stored marts were built from ---------------------------------
+    def fingerprint(self) -> str:
+        """Changes whenever a file of the input tables is added, removed, resized or rewritten."""
+        files = [self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(f"{self.detail.data_dir.rstrip('/')}/{name}.parquet") for name in INPUTS]
+        every = reduce(DataFrame.unionAll, [f.select("path", "length", "modificationTime") for f in files])
+        found = every.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+        return f"{found[0]}:{found[1]}"
+
+    def _history(self) -> DataFrame:
+        return self.wh.table(LOAD_PROGRESS).where(F.col("job") == HISTORY)
+
+    def job_key(self, job: str) -> str:
+        """`job` on this input, since the stored marts were last marked stale; progress is kept under it."""
+        return f"{job} of {self.fingerprint()}.{self._history().where(F.col('item') == STALE).count()}"
+
+    def _note(self, item: str) -> None:
+        row = [(HISTORY, item, 0, dt.datetime.now())]
+        self.wh.append(LOAD_PROGRESS, self.spark.createDataFrame(row, LOAD_PROGRESS.schema))
 
     def ensure_history(self, last: dt.date = SPAN_END) -> None:
-        """Snapshot, turnover of every posting day and balances through `last`, once per session."""
-        key = (self.wh.root, self.spark.sparkContext.applicationId)
-        if _BUILT.get(key, dt.date.min) >= last:
+        """Snapshot, turnover of every posting day and balances through `last`, unless stored for this input."""
+        latest = self._history().orderBy(F.desc(LOAD_PROGRESS.columns[-1].name)).select("item").first()
+        built = self.fingerprint()
+        if latest and latest[0].startswith(built + " ") and dt.date.fromisoformat(latest[0].split(" ")[1]) >= last:
             return
         self.fill_snapshot(SEED)
         self.fill_turnover()
         self.fill_balances(SEED + dt.timedelta(days=1), last)
-        _BUILT[key] = last
+        self._note(f"{built} {last}")
 
     def forget(self) -> None:
-        _BUILT.pop((self.wh.root, self.spark.sparkContext.applicationId), None)
+        """Mark the stored marts as not built from the whole input."""
+        self._note(STALE)

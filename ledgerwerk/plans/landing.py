@@ -133,7 +133,7 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bo
         result["status"] = "COMPLETED"
         log.record(process, start, dt.datetime.now(), "COMPLETED", result["rows_loaded"])
     except Exception as exc:
-        result["error"] = str(exc)[:2000]
+        result["error"] = str(exc)
         log.record(process, start, dt.datetime.now(), "FAILED", 0, result["error"])
     return result
 

@@ -57,15 +57,19 @@ def detect_delimiter(header: Column) -> Column:
 
 def _cell_pattern(delim: str) -> str:
     d = "\\t" if delim == "\t" else "\\" + delim
-    return f'(?:^|{d})(?:"((?:[^"]|"")*)"(?={d}|$)|([^{d}]*))'
+    return f'{d}(?:"([^"]*+(?:""[^"]*+)*+)"(?={d}|$)|([^{d}]*+))'
 
 
 def split_cells(line: Column, delimiter: Column) -> Column:
-    """Split a line into cells; quoted cells may hold the delimiter, '""' stands for '"'."""
+    """Split a line into cells; quoted cells may hold the delimiter, '""' stands for '"'.
+
+    Each cell is matched with the delimiter before it, and the first gets one too, so that
+    no match is empty and an empty first cell counts.
+    """
     def cells(delim: str) -> Column:
-        pat = F.lit(_cell_pattern(delim))
-        quoted = F.regexp_extract_all(line, pat, 1)
-        plain = F.regexp_extract_all(line, pat, 2)
+        pat, started = F.lit(_cell_pattern(delim)), F.concat(F.lit(delim), line)
+        quoted = F.regexp_extract_all(started, pat, 1)
+        plain = F.regexp_extract_all(started, pat, 2)
         return F.zip_with(quoted, plain, lambda q, p: F.concat(F.replace(q, F.lit('""'), F.lit('"')), p))
 
     expr = cells(",")

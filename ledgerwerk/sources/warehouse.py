@@ -17,6 +17,7 @@ their slice column so that a rerun replaces whole partitions:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import time
 
@@ -58,11 +59,12 @@ class Warehouse:
         """The warehouse that holds tables built from one data folder.
 
         It lives under the session's `spark.sql.warehouse.dir`, in a folder
-        named after the data folder, so tables built from different inputs
-        never mix.
+        named after the data folder and a hash of its full path, so tables
+        built from different inputs never mix.
         """
         base = spark.conf.get("spark.sql.warehouse.dir")
-        tag = re.sub(r"[^0-9a-zA-Z_]", "_", data_dir.rstrip("/").split("/")[-1]) or "data"
+        path = data_dir.rstrip("/")
+        tag = re.sub(r"[^0-9a-zA-Z_]", "_", path.split("/")[-1]) + "_" + hashlib.sha256(path.encode()).hexdigest()[:12]
         return cls(spark, f"{base}/ledgerwerk_{tag}", namespace=f"lw_{tag}")
 
     # -- naming -------------------------------------------------------------
@@ -77,7 +79,12 @@ class Warehouse:
 
     # -- DDL ------------------------------------------------------------------
     def ensure(self, spec: TableSpec) -> str:
-        """Create the table if absent: typed columns, comments, partitioning."""
+        """Create the table if absent: typed columns, comments, partitioning.
+
+        Partitions that an earlier session stored in the table's folder are taken up again.
+        """
+        if self.spark.catalog.tableExists(self.name(spec)):
+            return self.name(spec)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)}")
         cols = ", ".join(
             f"`{c.name}` {_sql_type(c.dtype)}" + (f" COMMENT {_literal(c.comment)}" if c.comment else "")
@@ -87,6 +94,10 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({cols}) USING parquet{parts}"
             f"{comment} LOCATION '{self.location(spec)}'")
+        if spec.partition_by:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.location(spec))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
+            self.spark.sql(f"ALTER TABLE {self.name(spec)} RECOVER PARTITIONS")
         return self.name(spec)
 
     def table(self, spec: TableSpec) -> DataFrame:
@@ -118,7 +129,6 @@ class Warehouse:
     def replace_all(self, spec: TableSpec, df: DataFrame, staged: bool = False) -> int:
         """Replace the whole contents of a table in one overwrite; returns rows written."""
         self.ensure(spec)
-        self.ensure(spec)
         rows = df if staged else self.stage(self._ordered(spec, df))
         self._insert(spec, rows, overwrite=True, mode="static")
         self.spark.catalog.refreshTable(self.name(spec))
@@ -136,9 +146,9 @@ class Warehouse:
         rows = self.stage(self._ordered(spec, df))
         present = {r[0] for r in rows.select(col).distinct().collect()}
         if present:
-            # One writer per slice: each partition's rows meet in one task, so a
-            # slice is written as few files instead of one file per input task.
-            self._insert(spec, rows.repartition(col), overwrite=True, mode="dynamic")
+            # A slice's rows meet in as few tasks as their size allows: small slices
+            # share a writer, and adaptive execution splits a large one over several.
+            self._insert(spec, rows.hint("rebalance", col), overwrite=True, mode="dynamic")
         for value in sorted(set(slices or ()) - present):
             self.clear_slice(spec, value)
         self.spark.catalog.refreshTable(self.name(spec))
@@ -185,7 +195,7 @@ class AuditLog:
     def record(self, process_name: str, start: dt.datetime, end: dt.datetime | None, status: str,
                rows_processed: int | None = None, error_message: str | None = None) -> int:
         log_id = self.next_id()
-        row = [(log_id, process_name[:100], start, end, status, rows_processed, error_message)]
+        row = [(log_id, process_name, start, end, status, rows_processed, error_message)]
         self.wh.append(ETL_LOGS, self.wh.spark.createDataFrame(row, ETL_LOGS.schema))
         return log_id
 
@@ -210,5 +220,5 @@ class Run:
         if exc is None:
             self.log.record(self.process_name, self.start, end, "COMPLETED", self.rows)
         else:
-            self.log.record(self.process_name, self.start, end, "FAILED", self.rows, str(exc)[:4000])
+            self.log.record(self.process_name, self.start, end, "FAILED", self.rows, str(exc))
         return False
