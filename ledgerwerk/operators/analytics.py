@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwerk.functions.money import valid_on
+from ledgerwerk.functions.money import convert, is_rub, money, valid_on
+from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.turnover import daily_leg_sums, posting_legs
 from ledgerwerk.operators.versions import attach_segment_value, segments
 from ledgerwerk.schemas import SUM_MONEY
@@ -36,7 +37,7 @@ def dormant_accounts(postings: DataFrame, accounts: DataFrame, first: dt.date, l
                .groupBy("account_rk").agg(F.count_distinct("d").alias("_days"))
                .where(F.col("_days") == days).select("account_rk"))
     legs = posting_legs(postings.where(F.col("oper_date") < F.lit(last + dt.timedelta(days=1))))
-    active_in = legs.where(F.col("on_date") >= F.lit(first)).select("account_rk")
+    active_in = legs.where(F.col("on_date") >= F.lit(first)).select("account_rk").distinct()
     before = (legs.where(F.col("on_date") < F.lit(first)).groupBy("account_rk")
               .agg(F.max("on_date").alias("last_active_before")))
     at_end = (accounts.where(valid_on(F.lit(last), F.col("data_actual_date"), F.col("data_actual_end_date")))
@@ -52,6 +53,16 @@ def _with_valid_version(balances: DataFrame, accounts: DataFrame, cols: list[str
                          & valid_on(F.col("on_date"), F.col("data_actual_date"), F.col("data_actual_end_date")))
 
 
+def fx_revaluation(balances: DataFrame, accounts: DataFrame, rates: RateCalendar, days: list[dt.date]) -> DataFrame:
+    """Foreign-currency balances at the day's rate, against the rouble balance carried along."""
+    rows = _with_valid_version(balances.where(F.col("on_date").isin(days)), accounts, ["currency_code", "currency_rk"])
+    rated = rates.attach(rows.where(~is_rub(F.col("currency_code"))), "currency_rk", "on_date")
+    revalued = money(convert(F.col("balance_out"), F.col("rate"), 2))
+    return rated.select("on_date", "account_rk", "currency_code", "balance_out",
+                        F.col("balance_out_rub").alias("carried_rub"), revalued.alias("revalued_rub"),
+                        (revalued - F.col("balance_out_rub")).cast("decimal(24,8)").alias("difference"))
+
+
 def currency_exposure(balances: DataFrame, accounts: DataFrame, days: list[dt.date]) -> DataFrame:
     rows = _with_valid_version(balances.where(F.col("on_date").isin(days)), accounts,
                                ["currency_code", "char_type"])
@@ -133,10 +144,11 @@ def approx_posting_amount_quantiles(postings: DataFrame, accounts: DataFrame,
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_counterparty_reach(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_counterparty_reach(postings: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Counterparties per account by sketches, which stay small for accounts with few of them."""
     pairs = F.array_distinct(F.array(
         F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("cp")),
         F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("cp"))))
     rows = postings.select(F.inline(pairs))
     return rows.groupBy("account_rk").agg(
-        F.count(F.lit(1)).alias("postings"), F.approx_count_distinct("cp", rsd).cast("double").alias("counterparties"))
+        F.count(F.lit(1)).alias("postings"), F.hll_sketch_estimate(F.hll_sketch_agg("cp", log2_buckets)).cast("double").alias("counterparties"))

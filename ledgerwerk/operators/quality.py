@@ -23,15 +23,18 @@ def check_account_side(accounts: DataFrame) -> DataFrame:
 
 
 def orphan_posting_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Legs naming an account_rk absent from every account version, per leg, account and day."""
+    """Legs naming an account_rk absent from every account version, per leg, account and day.
+
+    Legs are summed before the account lookup, so a busy account is one row per day there.
+    """
     legs = posting_legs(postings).select(
         F.when(F.col("credit_n") == 1, F.lit("credit")).otherwise(F.lit("debit")).alias("leg"),
         "account_rk", F.col("on_date").alias("oper_date"),
         F.coalesce("credit", "debit").alias("amount"))
-    known = accounts.select("account_rk")
-    return (legs.join(known, "account_rk", "left_anti")
-            .groupBy("leg", "account_rk", "oper_date")
-            .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").cast(SUM_MONEY).alias("amount")))
+    daily = legs.groupBy("leg", "account_rk", "oper_date").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("amount").cast(SUM_MONEY).alias("amount"))
+    return daily.join(accounts.select("account_rk"), "account_rk", "left_anti").select(
+        "leg", "account_rk", "oper_date", "postings", "amount")
 
 
 def unmatched_seed_balances(balances: DataFrame, accounts: DataFrame, seed: dt.date) -> DataFrame:

@@ -139,7 +139,32 @@ def posting_rub_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.withColumn("imbalance_rub", exact.cast("decimal(38,8)"))
 
 
+def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rouble turnover between every pair of debited and credited ledger accounts.
+
+    A leg whose account has no valid version, or versions of several ledgers, counts under a null ledger.
+    """
+    numbered = DetailLayer(spark, data_dir).accounts.withColumn("ledger", F.substring("account_number", 1, 5))
+    segs = segments(numbered, "ledger")
+    p = posting_rub_amounts(spark, data_dir)
+    p = attach_segment_value(p, "debet_account_rk", "oper_date", segs, "ledger", "debet_ledger")
+    p = attach_segment_value(p, "credit_account_rk", "oper_date", segs, "ledger", "credit_ledger")
+    return p.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger").agg(
+        F.count(F.lit(1)).alias("postings"),
+        *[F.sum(F.col(c).cast("decimal(28,8)")).alias(c) for c in ("debet_amount_rub", "credit_amount_rub")])
+
+
+def ledger_chart_on(spark: SparkSession, data_dir: str, day: dt.date = VALID_DAY) -> DataFrame:
+    """The versions of the chart of ledger accounts that are in force on a day."""
+    chart = DetailLayer(spark, data_dir).ledger
+    return chart.where((F.col("start_date") <= F.lit(day))
+                       & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(day))))
+
+
 # -- reference SQL ---------------------------------------------------------------
+LEDGER_CHART_ON_SQL = """SELECT * FROM md_ledger_account_s
+WHERE start_date <= DATE '2018-03-31' AND (end_date IS NULL OR end_date >= DATE '2018-03-31')"""
+
 
 CHECK_ACCOUNT_SIDE_SQL = """SELECT * FROM md_account_d WHERE char_type IS NULL OR char_type NOT IN ('А', 'П')"""
 
@@ -289,3 +314,15 @@ rub AS (
 SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount,
   CAST(credit_amount_rub AS DECIMAL(38,8)) AS credit_amount_rub, CAST(debet_amount_rub AS DECIMAL(38,8))
     AS debet_amount_rub, CAST(debet_amount_rub - credit_amount_rub AS DECIMAL(38,8)) AS imbalance_rub FROM rub"""
+
+LEDGER_CORRESPONDENCE_SQL = f"""SELECT CAST(date_trunc('month', oper_date) AS DATE) AS month, debet_ledger, credit_ledger,
+  count(*) AS postings, CAST(sum(debet_amount_rub) AS DECIMAL(38,8)) AS debet_amount_rub,
+  CAST(sum(credit_amount_rub) AS DECIMAL(38,8)) AS credit_amount_rub
+FROM (SELECT r.*,
+  (SELECT CASE WHEN count(DISTINCT substr(a.account_number, 1, 5)) = 1 THEN max(substr(a.account_number, 1, 5)) END
+    FROM md_account_d a WHERE a.account_rk = r.debet_account_rk
+     AND r.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date) AS debet_ledger,
+  (SELECT CASE WHEN count(DISTINCT substr(a.account_number, 1, 5)) = 1 THEN max(substr(a.account_number, 1, 5)) END
+    FROM md_account_d a WHERE a.account_rk = r.credit_account_rk
+     AND r.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date) AS credit_ledger
+  FROM ({POSTING_RUB_AMOUNTS_SQL}) r) GROUP BY 1, 2, 3"""

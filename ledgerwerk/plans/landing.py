@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.operators import ingest
 from ledgerwerk.schemas import (DETAIL_TABLES, FT_BALANCE_F, FT_POSTING_F, INCREMENTAL_POSTINGS, LOAD_PROGRESS,
                                 MD_ACCOUNT_D, MD_CURRENCY_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S, QUARANTINE,
@@ -107,7 +108,8 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bo
 
     The loaded rows replace the table in one overwrite; rejected lines go to
     quarantine; skipped files are reported; STARTED and COMPLETED or FAILED
-    rows go to the audit log.  A table with no loading file keeps its rows.
+    rows go to the audit log, and so does each skipped file with the failed check.
+    A table with no loading file keeps its rows.
     """
     process = f"LOAD_{spec.name}"
     log = wh.audit()
@@ -119,7 +121,8 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bo
         loaded, skipped = ingest.loading_files(area, spec)
         rejects = _rejects(area).where(F.col("target_table") == spec.name)
         result["files_skipped"] = len(skipped)
-        result["skipped"] = skipped
+        for name, reason in sorted(skipped.items()):
+            log.record(f"{process} {name}", start, dt.datetime.now(), "FAILED", 0, f"skipped: {reason}")
         if not loaded and not skipped:
             raise RuntimeError(f"no landed file for {spec.name}")
         if not loaded:
@@ -140,7 +143,9 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bo
 
 def _load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     wh = Warehouse.for_data(spark, data_dir)
-    load_table(wh, _area(spark, data_dir, parse_once=True), spec)
+    result = load_table(wh, _area(spark, data_dir, parse_once=True), spec)
+    if result["status"] != "COMPLETED":
+        raise LedgerCheckError(f"{spec.name} was not loaded and keeps its rows: {result['error']}")
     return wh.table(spec).select(*spec.mapped_columns)
 
 
@@ -183,18 +188,21 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_data(spark, data_dir)
     area = _area(spark, data_dir, parse_once=True)
     results = []
-    with Run(wh, "LOAD_DETAIL_LAYER", log_start=True):
+    with Run(wh, "LOAD_DETAIL_LAYER", log_start=True) as run:
         present = {r[0] for r in area.files().select("target_table").distinct().collect()}
         missing = [s.name for s in DETAIL_TABLES if s.name not in present]
         for spec in DETAIL_TABLES:
             if spec.name in missing:
                 results.append({"table_name": spec.name, "status": "FAILED", "rows_loaded": 0, "rows_rejected": 0,
                                 "files_skipped": 0, "error": f"no landed file for {spec.name}"})
+                now = dt.datetime.now()
+                wh.audit().record(f"LOAD_{spec.name}", now, now, "FAILED", 0, results[-1]["error"])
                 break
             res = load_table(wh, area, spec, quarantine=False)
             results.append(res)
             if res["status"] != "COMPLETED":
                 break
+        run.error = results[-1]["error"]
         attempted = [r["table_name"] for r in results if r["status"] == "COMPLETED"]
         kept = wh.table(QUARANTINE).where(~F.col("target_table").isin(attempted))
         wh.replace_all(QUARANTINE, wh.stage(kept.unionByName(_rejects(area).where(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwerk.operators import analytics as ops
 from ledgerwerk.operators.turnover import account_turnover_strict
 from ledgerwerk.plans.builder import SEED, SPAN_END, MartBuilder
-from ledgerwerk.plans.marts import BALANCE_CTE, SNAPSHOT_CTE, STRICT_TURNOVER_CTE, TURNOVER_CTE
+from ledgerwerk.plans.marts import BALANCE_CTE, RATE_SQL, SNAPSHOT_CTE, STRICT_TURNOVER_CTE, TURNOVER_CTE
 from ledgerwerk.sources.tables import DetailLayer
 
 MONTH_ENDS = [dt.date(2018, 1, 31), dt.date(2018, 2, 28), dt.date(2018, 3, 31), dt.date(2018, 4, 30),
@@ -41,6 +41,12 @@ def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.currency_exposure(b.balances(), b.detail.accounts, MONTH_ENDS)
 
 
+def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What foreign-currency accounts are worth at each month-end rate, against their carried rouble balance."""
+    b = _balances(spark, data_dir)
+    return ops.fx_revaluation(b.balances(), b.detail.accounts, b.rates, MONTH_ENDS)
+
+
 def daily_balance_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily asset and liability rouble totals over all accounts."""
     b = _balances(spark, data_dir)
@@ -118,6 +124,16 @@ WHERE b.on_date IN (DATE '2018-01-31', DATE '2018-02-28', DATE '2018-03-31', DAT
                     DATE '2018-06-30')
 GROUP BY 1, 2, 3"""
 
+FX_REVALUATION_SQL = f"""{_BAL}
+SELECT on_date, account_rk, currency_code, balance_out, balance_out_rub AS carried_rub, revalued_rub,
+  CAST(revalued_rub - balance_out_rub AS DECIMAL(24,8)) AS difference
+FROM (SELECT b.*, a.currency_code, CAST(ROUND(b.balance_out * {RATE_SQL.format(cur='a.currency_rk', day='b.on_date')}, 2)
+        AS DECIMAL(23,8)) AS revalued_rub
+      FROM bal b JOIN md_account_d a ON a.account_rk = b.account_rk
+        AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+      WHERE a.currency_code NOT IN ('810', '643') AND b.on_date IN (DATE '2018-01-31', DATE '2018-02-28',
+        DATE '2018-03-31', DATE '2018-04-30', DATE '2018-05-31', DATE '2018-06-30'))"""
+
 DAILY_BALANCE_SHEET_TOTALS_SQL = f"""{_BAL}
 SELECT b.on_date, a.char_type, count(*) AS accounts, CAST(sum(b.balance_out_rub) AS DECIMAL(33,8)) AS total_rub,
   count(*) FILTER (WHERE b.balance_out_rub < 0) AS negative_accounts

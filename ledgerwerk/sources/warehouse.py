@@ -201,13 +201,17 @@ class AuditLog:
 
 
 class Run:
-    """Context manager that logs a job as COMPLETED (with its row count) or FAILED."""
+    """Context manager that logs a job as COMPLETED (with its row count) or FAILED.
+
+    Set `error` for a run that ends in order without having done its work.
+    """
 
     def __init__(self, warehouse: Warehouse, process_name: str, log_start: bool = False):
         self.log = warehouse.audit()
         self.process_name = process_name
         self.log_start = log_start
         self.rows: int | None = None
+        self.error: str | None = None
 
     def __enter__(self) -> "Run":
         self.start = dt.datetime.now()
@@ -217,8 +221,8 @@ class Run:
 
     def __exit__(self, exc_type, exc, tb) -> bool:
         end = dt.datetime.now()
-        if exc is None:
+        if exc is None and self.error is None:
             self.log.record(self.process_name, self.start, end, "COMPLETED", self.rows)
         else:
-            self.log.record(self.process_name, self.start, end, "FAILED", self.rows, str(exc))
+            self.log.record(self.process_name, self.start, end, "FAILED", self.rows, self.error or str(exc))
         return False
