@@ -158,49 +158,39 @@ def repeated_keys(area: LandingArea) -> DataFrame:
             .where(F.col("lines") >= 2))
 
 
-def loading_files(area: LandingArea, spec: TableSpec) -> tuple[list[str], dict[str, str]]:
-    """Decide, in file-name order, which files of the table load; returns (loaded, skipped reasons).
+def loading_files(area: LandingArea, spec: TableSpec) -> tuple[DataFrame, list[str], dict[str, str]]:
+    """Type a table's lines once and decide, in file-name order, which of its files load.
 
-    Only file-level facts reach the Spark driver: header verdicts, per-file
-    violation counts and the pairs of files that share a key.
+    Returns the kept lines of all files (file_name and the mapped columns), the loading files and the reasons
+    for skipping the others.  Only facts about files reach the Spark driver: header verdicts, violation
+    counts and the distinct sets of files that share a key.
     """
     checks = area.header_check().where(F.col("target_table") == spec.name) \
         .select("file_name", "ok", "missing_columns").collect()
-    rows = typed_rows(area, spec).checkpoint(eager=True)
-    bad = {r[0]: r[1] for r in rows.where(~F.col("_rejected")).groupBy("file_name")
-           .agg(F.count_if("_violation")).collect()}
-    clashes: dict[str, set[str]] = {}
+    rows = typed_rows(area, spec).where(~F.col("_rejected")).checkpoint(eager=True)
+    bad = {r[0]: r[1] for r in rows.groupBy("file_name").agg(F.count_if("_violation")).collect()}
+    shared: list[list[str]] = []
+    within: set[str] = set()
     if spec.key:
-        keyed = rows.where(~F.col("_rejected"))
-        for k in spec.key:
-            keyed = keyed.where(F.col(k).isNotNull())
+        keyed = rows.dropna(subset=list(spec.key))
         per_file = keyed.groupBy("file_name", *spec.key).agg(F.count(F.lit(1)).alias("n"))
-        for r in per_file.where(F.col("n") > 1).select("file_name").distinct().collect():
-            clashes.setdefault(r[0], set()).add(r[0])
-        a = per_file.select(F.col("file_name").alias("f1"), *spec.key)
-        b = per_file.select(F.col("file_name").alias("f2"), *spec.key)
-        for r in a.join(b, list(spec.key)).where(F.col("f1") < F.col("f2")).select("f1", "f2").distinct().collect():
-            clashes.setdefault(r[1], set()).add(r[0])
+        within = {r[0] for r in per_file.where("n > 1").select("file_name").distinct().collect()}
+        sets = per_file.groupBy(*spec.key).agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+        shared = [r[0] for r in sets.where("size(files) > 1").select("files").distinct().collect()]
     loaded, skipped = [], {}
-    for r in sorted(checks, key=lambda r: r["file_name"]):
-        name = r["file_name"]
-        if not r["ok"]:
-            skipped[name] = "missing columns: " + ", ".join(r["missing_columns"] or [])
+    for name, ok, missing in sorted(checks, key=lambda r: r["file_name"]):
+        if not ok:
+            skipped[name] = "missing columns: " + ", ".join(missing or [])
         elif bad.get(name, 0) > 0:
             skipped[name] = f"{bad[name]} lines break NOT NULL or length rules"
-        elif name in clashes.get(name, set()):
+        elif name in within:
             skipped[name] = "repeated key within the file"
-        elif clashes.get(name, set()) & set(loaded):
+        elif any(name in files and set(files) & set(loaded) for files in shared):
             skipped[name] = "key repeats a key of an earlier loaded file"
         else:
             loaded.append(name)
-    return loaded, skipped
-
-
-def loaded_rows(area: LandingArea, spec: TableSpec, files: list[str]) -> DataFrame:
-    rows = typed_rows(area, spec).checkpoint(eager=True).where(~F.col("_rejected") & F.col("file_name").isin(files))
-    return rows.select("file_name", *spec.mapped_columns)
+    return rows.select("file_name", *spec.mapped_columns), loaded, skipped
 
 
 __all__ = ["typed_cells", "rejected_lines", "constraint_violations", "typed_rows", "repeated_keys",
-           "loading_files", "loaded_rows", "DETAIL_BY_NAME"]
+           "loading_files", "DETAIL_BY_NAME"]

@@ -37,9 +37,9 @@ def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
 
 class MartBuilder:
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
-                 postings_filter=None):
+                 postings_filter=None, loaded: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.detail = DetailLayer(spark, data_dir)
+        self.detail = DetailLayer(spark, data_dir, loaded or {})
         self.postings_filter = postings_filter
         self.wh = warehouse or Warehouse.for_data(spark, data_dir)
         self._rates: RateCalendar | None = None

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.operators import ingest
+from ledgerwerk.operators.report import report_period
+from ledgerwerk.plans.builder import SEED, MartBuilder
 from ledgerwerk.schemas import (DETAIL_TABLES, FT_BALANCE_F, FT_POSTING_F, INCREMENTAL_POSTINGS, LOAD_PROGRESS,
                                 MD_ACCOUNT_D, MD_CURRENCY_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S, QUARANTINE,
                                 TableSpec)
-from ledgerwerk.sources.landing import LandingArea
+from ledgerwerk.sources.landing import LandingArea, csv_folder_lines
 from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Run, Warehouse
 
@@ -103,13 +105,14 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loads ---------------------------------------------------------------------------
 
-def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bool = True) -> dict:
+def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, rejects: DataFrame | None = None) -> dict:
     """Full-refresh load of one detail table from its landed files.
 
     The loaded rows replace the table in one overwrite; rejected lines go to
     quarantine; skipped files are reported; STARTED and COMPLETED or FAILED
     rows go to the audit log, and so does each skipped file with the failed check.
-    A table with no loading file keeps its rows.
+    A table with no loading file keeps its rows.  With `rejects`, the landing area's rejected lines are
+    known already and the caller quarantines them.
     """
     process = f"LOAD_{spec.name}"
     log = wh.audit()
@@ -118,8 +121,9 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bo
     result = {"table_name": spec.name, "status": "FAILED", "rows_loaded": 0, "rows_rejected": 0,
               "files_skipped": 0, "error": None}
     try:
-        loaded, skipped = ingest.loading_files(area, spec)
-        rejects = _rejects(area).where(F.col("target_table") == spec.name)
+        rows, loaded, skipped = ingest.loading_files(area, spec)
+        quarantine = rejects is None
+        own = (_rejects(area) if quarantine else rejects).where(F.col("target_table") == spec.name)
         result["files_skipped"] = len(skipped)
         for name, reason in sorted(skipped.items()):
             log.record(f"{process} {name}", start, dt.datetime.now(), "FAILED", 0, f"skipped: {reason}")
@@ -127,12 +131,11 @@ def load_table(wh: Warehouse, area: LandingArea, spec: TableSpec, quarantine: bo
             raise RuntimeError(f"no landed file for {spec.name}")
         if not loaded:
             raise RuntimeError(f"no file of {spec.name} loads: " + "; ".join(f"{k}: {v}" for k, v in skipped.items()))
-        rows = ingest.loaded_rows(area, spec, loaded).drop("file_name")
-        result["rows_loaded"] = wh.replace_all(spec, rows)
+        result["rows_loaded"] = wh.replace_all(spec, rows.where(F.col("file_name").isin(loaded)))
         if quarantine:
             kept = wh.table(QUARANTINE).where(F.col("target_table") != spec.name)
-            wh.replace_all(QUARANTINE, wh.stage(kept.unionByName(rejects)))
-        result["rows_rejected"] = rejects.count()
+            wh.replace_all(QUARANTINE, kept.unionByName(own))
+        result["rows_rejected"] = own.count()
         result["status"] = "COMPLETED"
         log.record(process, start, dt.datetime.now(), "COMPLETED", result["rows_loaded"])
     except Exception as exc:
@@ -187,7 +190,7 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six detail tables in order, stopping at the first table that fails."""
     wh = Warehouse.for_data(spark, data_dir)
     area = _area(spark, data_dir, parse_once=True)
-    results = []
+    rejects, results = _rejects(area).checkpoint(eager=True), []
     with Run(wh, "LOAD_DETAIL_LAYER", log_start=True) as run:
         present = {r[0] for r in area.files().select("target_table").distinct().collect()}
         missing = [s.name for s in DETAIL_TABLES if s.name not in present]
@@ -198,50 +201,81 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
                 now = dt.datetime.now()
                 wh.audit().record(f"LOAD_{spec.name}", now, now, "FAILED", 0, results[-1]["error"])
                 break
-            res = load_table(wh, area, spec, quarantine=False)
+            res = load_table(wh, area, spec, rejects)
             results.append(res)
             if res["status"] != "COMPLETED":
                 break
         run.error = results[-1]["error"]
         attempted = [r["table_name"] for r in results if r["status"] == "COMPLETED"]
         kept = wh.table(QUARANTINE).where(~F.col("target_table").isin(attempted))
-        wh.replace_all(QUARANTINE, wh.stage(kept.unionByName(_rejects(area).where(
-            F.col("target_table").isin(attempted)))))
+        wh.replace_all(QUARANTINE, kept.unionByName(rejects.where(F.col("target_table").isin(attempted))))
     rows = [tuple(r[k] for k in ("table_name", "status", "rows_loaded", "rows_rejected", "files_skipped", "error"))
             for r in results]
     return spark.createDataFrame(rows, LAYER_RESULT)
 
 
-def incremental_posting_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each newly landed posting file exactly once, surviving restarts.
+def append_posting_files(wh: Warehouse, area: LandingArea) -> None:
+    """Append every posting file of the landing area that is not stored yet, each exactly once.
 
-    A file's rows are written into its own partition of the increments table
-    (a rerun of that file overwrites, never doubles), and only then is the
-    file recorded as done; files already recorded are skipped.
+    All new files are written in one job, each into its own partition, and only then recorded as done.
+    After a stop in between, the next run overwrites the same partitions and quarantines the same lines anew.
     """
-    wh = Warehouse.for_data(spark, data_dir)
-    area = _area(spark, data_dir, parse_once=True)
-    job = "incremental_posting_load"
+    job, start = "incremental_posting_load", dt.datetime.now()
     done = {r[0] for r in wh.table(LOAD_PROGRESS).where(F.col("job") == job).select("item").collect()}
-    loaded, skipped = ingest.loading_files(area, FT_POSTING_F)
-    for name in sorted(skipped):
-        if name not in done:
-            wh.audit().record(f"LOAD_INCREMENT {name}", dt.datetime.now(), dt.datetime.now(), "FAILED", 0,
-                              "skipped: " + skipped[name])
-    for name in loaded:
-        if name in done:
-            continue
-        with Run(wh, f"LOAD_INCREMENT {name}") as run:
-            rows = ingest.loaded_rows(area, FT_POSTING_F, [name])
-            run.rows = wh.replace_slices(INCREMENTAL_POSTINGS, rows, [name])
-            rejects = _rejects(area).where(F.col("file_name") == name)
-            wh.append(QUARANTINE, rejects)
-            progress = spark.createDataFrame([(job, name, run.rows, dt.datetime.now())], LOAD_PROGRESS.schema)
-            wh.append(LOAD_PROGRESS, progress)
+    rows, loaded, skipped = ingest.loading_files(area, FT_POSTING_F)
+    log = wh.audit()
+    for name in sorted(set(skipped) - done):
+        log.record(f"LOAD_INCREMENT {name}", start, dt.datetime.now(), "FAILED", 0, "skipped: " + skipped[name])
+    new = [name for name in loaded if name not in done]
+    if not new:
+        return
+    wh.replace_slices(INCREMENTAL_POSTINGS, rows.where(F.col("file_name").isin(new)), new)
+    kept = wh.table(QUARANTINE).where(~F.col("file_name").isin(new))
+    wh.replace_all(QUARANTINE, kept.unionByName(_rejects(area).where(F.col("file_name").isin(new))))
+    counts = {r[0]: r[1] for r in wh.table(INCREMENTAL_POSTINGS).where(F.col("file_name").isin(new))
+              .groupBy("file_name").count().collect()}
+    end = dt.datetime.now()
+    wh.append(LOAD_PROGRESS, wh.spark.createDataFrame([(job, name, counts.get(name, 0), end) for name in new],
+                                                      LOAD_PROGRESS.schema))
+    for name in new:
+        log.record(f"LOAD_INCREMENT {name}", start, end, "COMPLETED", counts.get(name, 0))
+
+
+def incremental_posting_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All postings appended from landed files so far, after appending the new ones."""
+    wh = Warehouse.for_data(spark, data_dir)
+    append_posting_files(wh, _area(spark, data_dir, parse_once=True))
     return wh.table(INCREMENTAL_POSTINGS).select("file_name", "oper_date", "credit_account_rk", "debet_account_rk",
                                                  "credit_amount", "debet_amount")
 
 
+def close_month_from_folder(spark: SparkSession, data_dir: str, folder: str, report_date: dt.date) -> DataFrame:
+    """Load a delivered folder of CSV files and close the month before `report_date` with it.
+
+    Posting files add to the postings of `data_dir`, each once however often the job runs; chart files replace
+    the chart.  Accounts, source balances and rates come from `data_dir`.  Turnover, balances and the Form 101
+    sheet are stored for this folder, and the sheet is returned.  The first failing step stops the job.
+    """
+    wh = Warehouse.for_data(spark, folder)
+    first, last = report_period(report_date)
+    with Run(wh, f"CLOSE_FROM_FILES for {report_date}"):
+        area = LandingArea(csv_folder_lines(spark, folder)).materialize()
+        append_posting_files(wh, area)
+        chart = load_table(wh, area, MD_LEDGER_ACCOUNT_S)
+        if chart["status"] != "COMPLETED":
+            raise LedgerCheckError(f"the chart was not loaded: {chart['error']}")
+        columns = FT_POSTING_F.column_names
+        postings = DetailLayer(spark, data_dir).postings.select(*columns).unionByName(
+            wh.table(INCREMENTAL_POSTINGS).select(*columns))
+        b = MartBuilder(spark, data_dir, wh, loaded={"ft_posting_f": postings,
+                                                     "md_ledger_account_s": wh.table(MD_LEDGER_ACCOUNT_S)})
+        b.fill_snapshot(SEED)
+        b.fill_turnover()
+        b.fill_balances(SEED + dt.timedelta(days=1), last)
+        b.fill_reports([report_date])
+    return b.reports().where(F.col("from_date") == F.lit(first))
+
+
 CSV_DIALECT_PROFILE_SQL = r"""WITH h AS (
   SELECT file_name, starts_with(line, chr(65279)) AS has_bom,
          regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS header

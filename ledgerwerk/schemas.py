@@ -6,7 +6,7 @@ so the schema is declared once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -40,7 +40,6 @@ class TableSpec:
     comment: str = ""
     # Columns a CSV extract is expected to carry (all columns by default).
     mapped: tuple[str, ...] | None = None
-    extra_columns: tuple[Column, ...] = field(default_factory=tuple)
 
     @property
     def column_names(self) -> list[str]:
@@ -136,6 +135,7 @@ MD_EXCHANGE_RATE_D = TableSpec(
      C("code_iso_num", T.StringType(), max_length=3)),
     key=("data_actual_date", "currency_rk"), comment="exchange rates to roubles")
 
+# Columns of the chart that extracts do not carry.
 LEDGER_EXTRA = (
     *(C(n, T.IntegerType()) for n in (
         "is_resident", "is_reserve", "is_reserved", "is_loan", "is_reserved_assets",
@@ -146,22 +146,24 @@ LEDGER_EXTRA = (
         "ledger_acc_full_name_translit")),
 )
 
+LEDGER_MAPPED = (
+    C("chapter", T.StringType(), max_length=1),
+    C("chapter_name", T.StringType(), max_length=16),
+    C("section_number", T.IntegerType()),
+    C("section_name", T.StringType(), max_length=22),
+    C("subsection_name", T.StringType(), max_length=21),
+    C("ledger1_account", T.IntegerType()),
+    C("ledger1_account_name", T.StringType(), max_length=47),
+    C("ledger_account", T.IntegerType(), False),
+    C("ledger_account_name", T.StringType(), max_length=153),
+    C("characteristic", T.StringType(), max_length=1),
+    C("start_date", T.DateType(), False),
+    C("end_date", T.DateType()),
+)
+
 MD_LEDGER_ACCOUNT_S = TableSpec(
-    "ds", "md_ledger_account_s",
-    (C("chapter", T.StringType(), max_length=1),
-     C("chapter_name", T.StringType(), max_length=16),
-     C("section_number", T.IntegerType()),
-     C("section_name", T.StringType(), max_length=22),
-     C("subsection_name", T.StringType(), max_length=21),
-     C("ledger1_account", T.IntegerType()),
-     C("ledger1_account_name", T.StringType(), max_length=47),
-     C("ledger_account", T.IntegerType(), False),
-     C("ledger_account_name", T.StringType(), max_length=153),
-     C("characteristic", T.StringType(), max_length=1),
-     C("start_date", T.DateType(), False),
-     C("end_date", T.DateType())),
-    key=("ledger_account", "start_date"), comment="chart of ledger accounts",
-    extra_columns=LEDGER_EXTRA)
+    "ds", "md_ledger_account_s", (*LEDGER_MAPPED, *LEDGER_EXTRA), key=("ledger_account", "start_date"),
+    comment="chart of ledger accounts", mapped=tuple(c.name for c in LEDGER_MAPPED))
 
 # Load order of the detail layer.
 DETAIL_TABLES = (FT_BALANCE_F, FT_POSTING_F, MD_ACCOUNT_D, MD_CURRENCY_D,

@@ -60,13 +60,33 @@ def read_cells(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{source}/data")
 
 
+def file_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of one CSV file as text, named by its first line; line breaks may be LF or CR LF."""
+    return spark.read.options(**{**READ_OPTIONS, "header": "true"}).csv(path)
+
+
+def typed_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One CSV file's rows in `schema`; raises if a column is unknown or any cell fails to parse.
+
+    Empty cells, and columns that the file lacks, are null.
+    """
+    cells = file_cells(spark, path)
+    cells = cells.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cells.columns],
+                         *[F.lit(None).cast("string").alias(c) for c in schema.fieldNames() if c not in cells.columns])
+    return typed_cells(cells, schema)
+
+
 def typed_import(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """An export's cells bound by name and cast to `schema`; raises if any cell fails to parse."""
+    return typed_cells(read_cells(spark, source), schema)
+
+
+def typed_cells(cells: DataFrame, schema: T.StructType) -> DataFrame:
     """Cells bound by name and cast to `schema`; raises if any cell fails to parse.
 
     Validation is one aggregate over all cells; only a few offending values
     ever reach the Spark driver.
     """
-    cells = read_cells(spark, source)
     header = cells.columns
     missing = [f.name for f in schema.fields if f.name not in header]
     extra = [n for n in header if n not in schema.fieldNames()]

@@ -9,7 +9,7 @@ delimiter and bound to names by the file's own header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwerk.schemas import DETAIL_TABLES, TableSpec
@@ -18,6 +18,22 @@ BOM = "﻿"
 DELIMITERS = (";", ",", "\t", "|")
 
 
+def csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every file in `folder` as landed lines: file_name, line_no (from 1) and line.
+
+    Files may be split over many tasks.  Lines are numbered within each split as they are read, and the
+    line counts of a file's earlier splits are added.
+    """
+    read = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).checkpoint(eager=True)
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = read.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    return read.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
+
+
 def mapped_columns(spec: TableSpec) -> list[str]:
     """Columns an extract of the table must carry (the postings load time is not landed)."""
     return spec.mapped_columns

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +14,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class DetailLayer:
-    """Lazily opened detail tables of one folder."""
+    """Lazily opened detail tables of one folder; tables in `loaded` take the place of the folder's."""
 
     spark: SparkSession
     data_dir: str
+    loaded: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.loaded[name] if name in self.loaded else read_table(self.spark, self.data_dir, name)
 
     @property
     def postings(self) -> DataFrame:

@@ -8,7 +8,8 @@ their slice column so that a rerun replaces whole partitions:
   (dynamic partition overwrite) and empties requested slices that came out
   empty (a static `INSERT OVERWRITE ... PARTITION`), so reruns are idempotent
   and an emptied day is cleared;
-* `replace_all` swaps a table's whole contents in one overwrite;
+* `replace_all` writes the new contents to a folder of their own and then points the table at it,
+  so a failed write leaves the old rows in place.  Earlier folders are kept for the operator to remove;
 * rows are staged with `checkpoint()` (in the session's checkpoint folder)
   before they are written, so a job may read the table it replaces and a
   validation failure never leaves a half-written table.
@@ -21,7 +22,7 @@ import hashlib
 import re
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,7 +76,11 @@ class Warehouse:
         return f"{self.database(spec.layer)}.{spec.name}"
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
+        """The folder with the table's present contents: the last one written whole, if any."""
+        base = f"{self.root}/{spec.layer}/{spec.name}"
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{base}.v*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return max((f.getPath().getParent().toString() for f in found or ()), default=base)
 
     # -- DDL ------------------------------------------------------------------
     def ensure(self, spec: TableSpec) -> str:
@@ -83,9 +88,12 @@ class Warehouse:
 
         Partitions that an earlier session stored in the table's folder are taken up again.
         """
-        if self.spark.catalog.tableExists(self.name(spec)):
-            return self.name(spec)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)}")
+        if not self.spark.catalog.tableExists(self.name(spec)):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)}")
+            self._declare(spec, self.location(spec))
+        return self.name(spec)
+
+    def _declare(self, spec: TableSpec, folder: str) -> None:
         cols = ", ".join(
             f"`{c.name}` {_sql_type(c.dtype)}" + (f" COMMENT {_literal(c.comment)}" if c.comment else "")
             for c in spec.columns)
@@ -93,12 +101,11 @@ class Warehouse:
         comment = f" COMMENT {_literal(spec.comment)}" if spec.comment else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({cols}) USING parquet{parts}"
-            f"{comment} LOCATION '{self.location(spec)}'")
+            f"{comment} LOCATION '{folder}'")
         if spec.partition_by:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.location(spec))
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
             self.spark.sql(f"ALTER TABLE {self.name(spec)} RECOVER PARTITIONS")
-        return self.name(spec)
 
     def table(self, spec: TableSpec) -> DataFrame:
         self.ensure(spec)
@@ -124,15 +131,25 @@ class Warehouse:
         """Columns in the catalog table's order (partition columns last), cast to their types."""
         types = {c.name: c.dtype for c in spec.columns}
         order = self.spark.table(self.name(spec)).columns
-        return df.select(*[F.col(c).cast(types[c]) for c in order])
+        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in order])
 
-    def replace_all(self, spec: TableSpec, df: DataFrame, staged: bool = False) -> int:
-        """Replace the whole contents of a table in one overwrite; returns rows written."""
+    def replace_all(self, spec: TableSpec, df: DataFrame) -> int:
+        """Replace the whole contents of a table in one step; returns rows written.
+
+        `df` may read the table itself.  Columns that `df` lacks become null.
+        """
         self.ensure(spec)
-        rows = df if staged else self.stage(self._ordered(spec, df))
-        self._insert(spec, rows, overwrite=True, mode="static")
+        folder = f"{self.root}/{spec.layer}/{spec.name}.v{time.time_ns()}"
+        counted = Observation()
+        rows = self._ordered(spec, df).observe(counted, F.count(F.lit(1)).alias("rows"))
+        rows.write.partitionBy(*spec.partition_by).parquet(folder)
+        if spec.partition_by:
+            self.spark.sql(f"DROP TABLE {self.name(spec)}")
+            self._declare(spec, folder)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.name(spec))
-        return rows.count()
+        return counted.get["rows"]
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         self.ensure(spec)
@@ -162,15 +179,8 @@ class Warehouse:
                        f"SELECT {nulls} WHERE false")
 
     def truncate(self, spec: TableSpec) -> None:
-        """Empty a table (a static overwrite with no rows)."""
-        self.ensure(spec)
-        nulls = ", ".join(f"CAST(NULL AS {_sql_type(c.dtype)})" for c in spec.columns
-                          if c.name not in spec.partition_by)
-        if spec.partition_by:
-            self._insert(spec, self.spark.createDataFrame([], spec.schema), overwrite=True, mode="static")
-        else:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(spec)} SELECT {nulls} WHERE false")
-        self.spark.catalog.refreshTable(self.name(spec))
+        """Empty a table."""
+        self.replace_all(spec, self.spark.createDataFrame([], spec.schema))
 
     # -- audit ------------------------------------------------------------------
     def audit(self) -> "AuditLog":
