@@ -34,20 +34,17 @@ TEMPLATES = {
     "all rights reserved": "all-rights-reserved",
 }
 THRESHOLD = 0.8
-#: Lines longer than this many words are read as windows of so many words that overlap by half.
+#: Texts are read as windows of so many words, or twice the longest template if that is more, that overlap by half.
 BLOCK_WORDS = 64
 
 _SEPARATORS = bytes(c for c in range(128) if not (48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122))
 _TO_WORDS = bytes.maketrans(_SEPARATORS + bytes(range(65, 91)), b" " * len(_SEPARATORS) + bytes(range(97, 123)))
-_KEEP_LINES = _TO_WORDS[:10] + b"\n" + _TO_WORDS[11:]
 
 
-def blocks(text: bytes) -> Iterator[list[bytes]]:
-    """The words of every line, long lines in overlapping windows."""
-    for line in text.translate(_KEEP_LINES).split(b"\n"):
-        words = line.split()
-        for start in range(0, max(len(words) - BLOCK_WORDS // 2, 1), BLOCK_WORDS // 2):
-            yield words[start:start + BLOCK_WORDS]
+def blocks(words: list[bytes], overlap: int = BLOCK_WORDS // 2) -> Iterator[list[bytes]]:
+    """Windows over a whole text; any run of up to `overlap` words lies in one, however its lines are wrapped."""
+    for start in range(0, max(len(words) - overlap, 1), overlap):
+        yield words[start:start + 2 * overlap]
 
 
 class TemplateIndex:
@@ -111,6 +108,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     vocabulary = {w for t in templates for w in t.encode().split()}
     index = TemplateIndex(templates, word_frequencies(docs, vocabulary), threshold)
     wanted = [(b" %s " % p.encode(), label) for p, label in phrases.items()]
+    overlap = max(BLOCK_WORDS // 2, *(len(t.split()) for t in templates))
     watched = index.prefix.keys() | {max(p.split(), key=len) for p, _ in wanted}
 
     def find(batches):
@@ -125,7 +123,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
                         places.append(joined.count(b" ", 0, at))
                         base.add(label)
                         at = joined.find(phrase, at + 1)
-                for block in blocks(text):
+                for block in blocks(words, overlap):
                     for label, share in index.matches(block):
                         more.add(label)
                         score = max(score, share)

@@ -64,6 +64,17 @@ def test_license_phrases_and_templates(spark):
     assert got[n + 4].base_labels == "" and got[n + 4].labels == "gpl-3" and 0.8 <= got[n + 4].score < 1
 
 
+def test_wrapped_license_notices(spark):
+    mit = ("/* Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           " * of this software and associated documentation files (the \"Software\"), to deal\n"
+           " * in the Software without restriction, including without limitation the rights */")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    texts = [lead + notice for notice in (mit, bsd) for lead in ("", "x " * 50, "x\n" * 1000)]
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(6)] == ["mit"] * 3 + ["bsd"] * 3
+
+
 def test_license_set_join_is_exact():
     rng = random.Random(2)
     words = [w.encode() for w in "a b c d e f g h i j".split()]
