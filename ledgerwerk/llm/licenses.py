@@ -33,6 +33,18 @@ TEMPLATES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "all rights reserved": "all-rights-reserved",
 }
+#: Wordings that tell a template's licence from its neighbours; a window must hold one of them, its words side by side.
+ESSENTIAL = {
+    "released under the mit license": ("the mit", "mit license", "mit licence"),
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files to deal in the software without restriction": ("without restriction",),
+    "licensed under the apache license version 2 0": ("version 2", "license 2", "apache 2", "v2"),
+    "licensed under cc by nc 4 0": ("nc", "noncommercial", "non commercial"),
+    "creative commons attribution noncommercial 4 0 international license": ("nc", "noncommercial", "non commercial"),
+    "licensed under the gnu general public license version 3": ("version 3", "license 3", "license v3", "gpl 3", "gpl v3",
+                                                                "gplv3"),
+    "all rights reserved": ("all rights",),
+}
 THRESHOLD = 0.8
 #: Texts are read as windows of so many words, or twice the longest template if that is more, that overlap by half.
 BLOCK_WORDS = 64
@@ -50,29 +62,31 @@ def blocks(words: list[bytes], overlap: int = BLOCK_WORDS // 2) -> Iterator[list
 class TemplateIndex:
     """Templates as word sets in one global order, with their prefixes indexed."""
 
-    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float):
+    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float,
+                 essential: dict[str, tuple[str, ...]] | None = None):
         self.templates, self.prefix = [], {}
         for text, label in templates.items():
             words = sorted(set(text.encode().split()), key=lambda w: (frequency.get(w, 0), w))
             need = math.ceil(threshold * len(words) - 1e-9)
             for position, word in enumerate(words[:len(words) - need + 1]):
                 self.prefix.setdefault(word, []).append((len(self.templates), position))
-            self.templates.append((words, need, label))
+            wordings = [b" %s " % w.encode() for w in (essential or {}).get(text, ())]
+            self.templates.append((words, need, label, wordings))
 
     def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of every template that the block holds up to the threshold."""
+        """(label, containment) of every template that the block holds up to the threshold, with an essential wording."""
         found, tried = set(block), set()
         for word in found & self.prefix.keys():
             for number, _ in self.prefix[word]:
                 if number in tried:
                     continue
                 tried.add(number)
-                words, need, label = self.templates[number]
+                words, need, label, wordings = self.templates[number]
                 first = next(i for i, w in enumerate(words) if w in found)
                 if len(found) < need or len(words) - first < need:
                     continue
                 shared = sum(w in found for w in words)
-                if shared >= need:
+                if shared >= need and (not wordings or any(w in b" %s " % b" ".join(block) for w in wordings)):
                     yield label, shared / len(words)
 
 
@@ -98,15 +112,17 @@ _FOUND = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base",
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None,
-                  threshold: float = THRESHOLD) -> DataFrame:
+                  threshold: float = THRESHOLD, essential: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Licences named in every text: one row per input row, a null text counting as empty.
 
     `n_base`, `first_word` and `last_word` tell how many places hold a phrase and where the first and
     last start; `labels` adds the licences of matching templates, and `score` is the best match, 1 for a phrase.
+    `essential` gives templates wordings of which a match must hold one.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
     vocabulary = {w for t in templates for w in t.encode().split()}
-    index = TemplateIndex(templates, word_frequencies(docs, vocabulary), threshold)
+    index = TemplateIndex(templates, word_frequencies(docs, vocabulary), threshold,
+                          ESSENTIAL if essential is None else essential)
     wanted = [(b" %s " % p.encode(), label) for p, label in phrases.items()]
     overlap = max(BLOCK_WORDS // 2, *(len(t.split()) for t in templates))
     watched = index.prefix.keys() | {max(p.split(), key=len) for p, _ in wanted}

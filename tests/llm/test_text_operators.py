@@ -75,6 +75,17 @@ def test_wrapped_license_notices(spark):
     assert [got[i] for i in range(6)] == ["mit"] * 3 + ["bsd"] * 3
 
 
+def test_license_templates_need_the_words_that_name_them(spark):
+    labels = {"Creative Commons Attribution 4.0 International License": "", "licensed under CC BY 4.0": "",
+              "released under the Apache License": "", "Licensed under the Apache License, Version 1.0": "",
+              "licensed under the GNU General Public License version 2": "", "Some rights reserved by all of us": "",
+              "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+              "released with the MIT license": "mit", "licensed by the GNU General Public License, version 3": "gpl-3",
+              "licensed with the Apache License, Version 2.0": "apache-2"}
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(frame(spark, list(labels))).collect()}
+    assert {text: got[i] for i, text in enumerate(labels)} == labels
+
+
 def test_license_set_join_is_exact():
     rng = random.Random(2)
     words = [w.encode() for w in "a b c d e f g h i j".split()]
