@@ -17,13 +17,19 @@ from ledgerwerk.llm.store import table
 
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"\d(?:[ -]?\d){12,18}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}"
+#: Numbers side by side, 13 digits or more in all, up to the next date, social-security or phone number.
+NUMBERS = (rf"(?=\d(?:[ -]?\d){{12}})\d++(?:(?:-| (?!(?:{DATE}|{SOCIAL}|{PHONE})(?!\w|[.-]\d)))\d++(?!\w|\.\d))*+")
+#: How cards group their digits, the most usual first.
+CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
+         r"\d{8}[ -]\d{8}", r"\d{6}[ -]\d{13}", r"\d{4}[ -]\d{4}[ -]\d{5}", r"\d{4}(?:[ -]\d{3}){3}")
+#: Any other grouping, looked for only where numbers begin, since one in ten sequences has a valid check digit.
+OTHER_CARD = r"\d(?:[ -]?\d){12,18}"
 #: What can be personal, tried in this order at each place; none may touch another letter or digit.
-ANY = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{IP}|{SOCIAL}|{PHONE}|{CARD})(?!\w|[.-]\d)"
+ANY = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{IP}|{SOCIAL}|{PHONE}|{NUMBERS})(?!\w|[.-]\d)"
 #: Days from 1900-01-01 within which dates are permuted: 256 * 288.
 DATE_LEFT, DATE_RIGHT = 256, 288
 
@@ -101,7 +107,49 @@ def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     body = permute(F.substring(digits, F.lit(1), F.length(digits) - 1), key + "card")
     whole = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), _valid)
-    return F.when(_valid(digits), _fill(value, F.get(whole, F.lit(0))))
+    return _fill(value, F.get(whole, F.lit(0)))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """`text`, the numbers of `value` with each card among them replaced, and `n`, how many cards there are."""
+    def ahead(groups: Column) -> Column:
+        return F.transform(groups, lambda group, i: F.struct(group.alias("group"), i.alias("i"), F.regexp_replace(
+            F.array_join(F.slice(groups, i + 1, F.lit(19)), ""), "^[ -]", "").alias("rest")))
+
+    def valid(place: Column, layouts: tuple[str, ...]) -> Column:
+        tried = F.array(*(F.regexp_extract(place.getField("rest"), rf"^(?:{x})(?!\d)", 0) for x in layouts))
+        return F.get(F.filter(tried, lambda c: (c != "") & _valid(_digits(c))), F.lit(0))
+
+    def card(place: Column) -> Column:
+        return F.struct(place.getField("group").alias("group"), valid(place, CARDS).alias("card"),
+                        F.when(place.getField("i") == 0, valid(place, (OTHER_CARD,))).alias("other"))
+
+    def length(found: Column) -> Column:
+        return F.size(F.split(found, "[ -]"))
+
+    def replaced(places: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            text, skip, n = (state.getField(name) for name in ("text", "skip", "n"))
+            group, usual, other = (place.getField(name) for name in ("group", "card", "other"))
+            alone = other.isNotNull() & ~F.exists(F.slice(places, F.lit(1), length(other)),
+                                                  lambda p: p.getField("card").isNotNull())
+            found = F.coalesce(usual, F.when(alone, other))
+            new = F.concat(text, F.regexp_extract(group, "^[ -]?", 0), _card(found, key))
+            return F.when(skip > 0, after(text, skip - 1, n)).when(
+                found.isNotNull(), after(new, length(found) - 1, n + 1)).otherwise(after(F.concat(text, group), F.lit(0), n))
+
+        return F.aggregate(places, after(F.lit(""), F.lit(0), F.lit(0)), step, lambda s: F.struct(
+            s.getField("text").alias("text"), s.getField("n").alias("n")))
+
+    def after(text: Column, skip: Column, n: Column) -> Column:
+        return F.struct(text.alias("text"), skip.alias("skip"), n.alias("n"))
+
+    def once(value: Column, use) -> Column:
+        """`use` of `value`: a lambda's argument is computed once, an outer expression anew for every element."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    groups = F.regexp_extract_all(value, F.lit(r"[ -]?\d+"), F.lit(0))
+    return once(F.transform(once(groups, ahead), card), replaced)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -135,14 +183,16 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that `ANY` matches; values that fail their check stay as they are."""
-    return F.coalesce(
-        F.when(value.contains("@"), _email(value, key))
-        .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
-        .when(value.rlike(f"^{IP}$"), _ip(value, key))
-        .when(value.rlike(f"^{SOCIAL}$"), _fill(value, permute(_digits(value), key + "social")))
-        .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
-        .otherwise(_card(value, key)), value)
+    """`text`, the pseudonym of what `ANY` matches, and `n`, the values in it; null text if the value fails its check."""
+    def one(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.lit(1).alias("n"))
+
+    return (F.when(value.contains("@"), one(_email(value, key)))
+            .when(value.rlike(f"^(?:{DATE})$"), one(_date(value, key)))
+            .when(value.rlike(f"^{IP}$"), one(_ip(value, key)))
+            .when(value.rlike(f"^{SOCIAL}$"), one(_fill(value, permute(_digits(value), key + "social"))))
+            .when(value.rlike(f"^(?:{PHONE})$"), one(_phone(value, key)))
+            .otherwise(_cards(value, key)))
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
@@ -157,8 +207,10 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     found = F.when(text.rlike(r"@|\d\d|\d\.\d"), pairs)
     marked = docs.withColumn("_found", found)
     joined = F.array_join(F.zip_with(F.split(text, ANY, -1), F.col("_found"),
-                                     lambda gap, pair: F.concat(gap, F.coalesce(pair.getField("new"), F.lit("")))), "")
-    changed = F.size(F.filter("_found", lambda p: p.getField("old") != p.getField("new")))
+                                     lambda gap, pair: F.concat(gap, F.coalesce(pair.getField("new").getField("text"), pair.getField("old"),
+                                                                              F.lit("")))), "")
+    changed = F.aggregate("_found", F.lit(0), lambda n, p: n + F.when(
+        p.getField("old") != p.getField("new").getField("text"), p.getField("new").getField("n")).otherwise(0))
     return marked.withColumn("n_replaced", F.when(F.col("_found").isNull(), 0).otherwise(changed)).withColumn(
         "text", F.when(F.col("n_replaced") > 0, joined).otherwise(text)).drop("_found")
 

@@ -214,3 +214,20 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert dt.date.fromisoformat(new[5]) == dt.datetime.strptime(new[6], "%d.%m.%Y").date()
     for i, value in enumerate(same, 2 + len(values)):
         assert got[i].text == texts[i] and got[i].n_replaced == 0
+
+
+def test_cards_beside_other_numbers(spark):
+    # All values are made up; the card numbers are the usual test ones.
+    card, spaced, amex = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [f"{spaced} 05/27", f"{card} 123", f"no 12 {card}", f"05 27 {spaced}", f"2027 {spaced} 123", f"{amex} 1234",
+             f"{spaced} {card} 5500-0000-0000-0004", f"{spaced} 1987-06-05", f"{card} 123-45-6789", "12 34 " * 3000 + card,
+             "41 11 11 11 11 11 11 11"]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymised(frame(spark, texts), "key").collect()}
+    assert [got[i].n_replaced for i in (0, 1, 2, 3, 4, 5, 6, 7, 8, 10)] == [1] * 6 + [3, 2, 2, 1]
+    new = got[1].text[:16]
+    split = " ".join(new[i:i + 4] for i in range(0, 16, 4))
+    assert new != card and [got[i].text for i in range(5)] == [
+        f"{split} 05/27", f"{new} 123", f"no 12 {new}", f"05 27 {split}", f"2027 {split} 123"]
+    assert got[5].text.endswith(" 1234") and amex not in got[5].text
+    assert got[6].text.startswith(f"{split} {new} ") and "5500-0000" not in got[6].text
+    assert got[7].text.startswith(split) and got[8].text.startswith(new) and got[9].text.endswith(new)
