@@ -12,7 +12,9 @@
    differ by more than the radius from those of every document outside its component can't add a link.
 4. A region too large for one task is dealt into blocks.  Each is joined by itself; then the blocks'
    components meet through their pivots, and only pairs of components that the triangle
-   inequality leaves open are compared member by member.
+   inequality leaves open are compared member by member.  Pivots too many for one task are dealt into
+   tiles, and each pair of tiles meets in a task of its own, with the pivots whose components
+   have an equal part in the other tile.
 """
 
 from __future__ import annotations
@@ -177,7 +179,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT, size: int
 
     linked = stored(texts.join(members, "doc_id").groupBy("region", "block").applyInArrow(
         link, "region long, block long, doc_id long, part long, radius double"), "linked-blocks")
-    merged = _merge_blocks(texts, linked, percent, size)
+    merged = _merge_blocks(texts, linked, parts, percent, size, block_shingles)
     found = linked.join(merged, "part", "left").select(
         F.col("doc_id").alias("first"), F.coalesce("component", "part").alias("component"))
     named = copies.join(found, "first", "left").select("key", F.coalesce("component", "first").alias("component"))
@@ -185,16 +187,38 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT, size: int
                                                    F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _merge_blocks(texts: DataFrame, linked: DataFrame, percent: int, size: int) -> DataFrame:
+def _tiled(linked: DataFrame, parts: DataFrame, block_shingles: int) -> DataFrame:
+    """The pivots of `linked` once for each pair of tiles (low, high) in which they can meet others.
+
+    Two tiles hold `block_shingles` on average, so a task's size doesn't depend on the region's.
+    """
+    pivots = linked.where("doc_id = part").join(parts.select("doc_id", "n_shingles"), "doc_id")
+    tiles = pivots.groupBy("region").agg(F.sum("n_shingles").alias("n")).select("region", F.when(
+        F.col("n") <= block_shingles, 1).otherwise(F.ceil(2 * F.col("n") / block_shingles)).alias("tiles"))
+    placed = stored(pivots.join(tiles, "region").withColumn("tile", F.expr("pmod(xxhash64(doc_id, 1), tiles)"))
+                    .select("region", "block", "doc_id", "radius", "tiles", "tile"), "tiles")
+    held = linked.select("doc_id", "part").join(placed.where("tiles > 1").select(
+        F.col("doc_id").alias("part"), "region", "tile"), "part").join(parts.select("doc_id", "parts"), "doc_id").select(
+        "part", "region", "tile", F.explode("parts").alias("key")).distinct()
+    others = held.select("region", "key", F.col("tile").alias("other")).distinct()
+    across = held.join(others, ["region", "key"]).where("tile <> other").select(
+        F.col("part").alias("doc_id"), F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    own = placed.select("doc_id", F.col("tile").alias("low"), F.col("tile").alias("high"))
+    return placed.drop("tiles").join(own.unionAll(across.distinct()), "doc_id")
+
+
+def _merge_blocks(texts: DataFrame, linked: DataFrame, parts: DataFrame, percent: int, size: int,
+                  block_shingles: int) -> DataFrame:
     """(part, component) for components of blocks that links connect across the blocks of a region."""
     spread = linked.groupBy("region").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
     if spread.isEmpty():
         return linked.select("part", F.col("part").alias("component")).limit(0)
-    pivots = linked.where("doc_id = part").join(spread, "region", "left_semi").join(texts, "doc_id")
+    pivots = _tiled(linked.join(spread, "region", "left_semi"), parts, block_shingles).join(texts, "doc_id")
 
     def meet(group: pa.Table) -> pa.Table:
         ids, blocks = group.column("doc_id").to_pylist(), np.array(group.column("block"))
-        radius, hash_of = np.array(group.column("radius")), WordHashes()
+        radius, tiles, hash_of = np.array(group.column("radius")), np.array(group.column("tile")), WordHashes()
+        own = group.column("low")[0] == group.column("high")[0]
         region = Region([shingles(t, hash_of, size) for t in group.column("text").to_pylist()], percent)
         joined, reach, found = region.join(), 1 - percent / 100 + 1e-9, []
         for i, part in enumerate(joined.tolist()):
@@ -202,10 +226,12 @@ def _merge_blocks(texts: DataFrame, linked: DataFrame, percent: int, size: int)
                 found.append((ids[i], ids[part], True))
             if (joined != part).any():
                 near = (region.compare(i)[1] <= radius + radius[i] + reach) & (joined != part) & (blocks != blocks[i])
+                if not own:
+                    near &= tiles != tiles[i]
                 found += [(ids[i], ids[j], False) for j in np.flatnonzero(near).tolist() if j > i]
         return pa.Table.from_batches(batched(iter(found), _OPEN), schema=_OPEN)
 
-    met = stored(pivots.groupBy("region").applyInArrow(meet, "a long, b long, linked boolean"), "met-blocks")
+    met = stored(pivots.groupBy("region", "low", "high").applyInArrow(meet, "a long, b long, linked boolean"), "met-blocks")
     left = met.where("NOT linked").select("a", "b")
     sides = [left.join(linked.select(F.col("part").alias(s), "doc_id"), s).withColumn("side", F.lit(s == "a"))
              .select("a", "b", "doc_id", "side") for s in ("a", "b")]

@@ -60,6 +60,31 @@ def test_near_duplicates_match_all_pairs(spark, block_shingles):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_no_task_meets_a_whole_region(spark, monkeypatch):
+    # One form text with differing entries: all share equal parts, and only each document's own copies link.
+    rng = random.Random(4)
+    form, texts = [f"f{i}" for i in range(200)], []
+    for i in range(60):
+        filled = list(form)
+        for place in range(5, 200, 20):
+            filled[place] = f"e{i}x{place}"
+        texts.append(" ".join(filled))
+        filled[rng.randrange(200)] = f"copy{i}"
+        texts.append(" ".join(filled))
+    tiled, tasks = near_duplicates._tiled, []
+
+    def watched(linked, parts, block_shingles):
+        pivots = tiled(linked, parts, block_shingles)
+        tasks.extend(r["count"] for r in pivots.groupBy("region", "low", "high").count().collect())
+        return pivots
+
+    monkeypatch.setattr(near_duplicates, "_tiled", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicate_components(docs, block_shingles=4000).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+    assert len(tasks) > 1 and max(tasks) * 198 < 10_000 < 60 * 198
+
+
 def test_nearest_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((600, 24)).astype(np.float32)
