@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicate_components(docs).where("doc_id = component_id")
+    """Keep the first document of each group of near duplicates: five-word shingles, 80 % overlap."""
+    first = near_duplicate_components(docs, percent=80, size=5).where("doc_id = component_id")
     return docs.join(first.select("doc_id"), "doc_id", "left_semi")
 
 

@@ -19,6 +19,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 
@@ -35,7 +36,7 @@ from ledgerwerk.llm.words import WordHashes, batched, mix, rows, window_hashes
 SHINGLE_WORDS, PERCENT = 3, 90
 #: Shingles that one task compares at once; larger regions are dealt into blocks.
 BLOCK_SHINGLES = 4_000_000
-#: Parts beyond the number of differences, so that empty parts need no comparison.
+#: Fewest parts beyond the number of differences, so that empty parts need no comparison.
 SPARE_PARTS = 3
 
 
@@ -53,6 +54,17 @@ def size_band(size: int) -> tuple[int, int]:
     return low, high
 
 
+@functools.cache
+def spare_parts(low: int, differences: int) -> int:
+    """Spare parts for sets of `low` hashes or more, so that hardly any set has more empty parts than that."""
+    for spare in range(SPARE_PARTS, differences + SPARE_PARTS):
+        n = differences + 1 + spare
+        empty = n * math.exp(-low / n)
+        if spare >= empty + 3 * math.sqrt(empty):
+            return spare
+    return differences + SPARE_PARTS
+
+
 def equal_parts(found: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of parts of a set, of which two sets that link have at least one in common."""
     low, high = size_band(len(found))
@@ -62,12 +74,14 @@ def equal_parts(found: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found, found, 1))])
     parts = []
     for first, after in bands:
-        n = (after - 1) * (100 - percent) // percent + 1 + SPARE_PARTS
+        differences = (after - 1) * (100 - percent) // percent
+        spare = spare_parts(first, differences)
+        n = differences + 1 + spare
         edges = np.searchsorted(((found >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32),
                                 np.arange(n + 1, dtype=np.uint64))
         part = mix(sums[edges[1:]] - sums[edges[:-1]], np.arange(n, dtype=np.uint64), first)
         filled = np.diff(edges) > 0
-        parts.append(part if n - filled.sum() > SPARE_PARTS else part[filled])
+        parts.append(part if n - filled.sum() > spare else part[filled])
     return np.concatenate(parts)
 
 
