@@ -26,3 +26,14 @@ def test_unrelated_long_sets_share_no_part():
     sets = [np.unique(rng.integers(0, 2**64, 5000, dtype=np.uint64)) for _ in range(20)]
     parts = np.concatenate([np.unique(equal_parts(s, 80)) for s in sets])
     assert len(np.unique(parts)) == len(parts)
+
+
+def test_null_and_repeated_ids_pass_once(spark):
+    rows = [(None, numbered_words(0), "s"), (None, numbered_words(200), None), (None, numbered_words(200, changed=(5,)), "s"),
+            (7, numbered_words(400), "s"), (7, numbered_words(400), "s"), (7, numbered_words(400), "s"),
+            (7, numbered_words(600), "s"), (8, numbered_words(600), "s")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.split()[0]) for r in kept) == [(0, "w0"), (0, "w200"), (7, "w400"), (7, "w600")]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows[:2] + rows[3:5], SCHEMA), "").collect()
+    assert sorted(r.text.split()[0] for r in mixed if r.source) == ["w0", "w400", "w400"]
