@@ -89,8 +89,8 @@ def folded(digest: Column, witness: Column) -> Column:
     return F.aggregate(witness, digest, lambda below, step: F.sha2(F.concat(step["before"], below, step["after"]), 256))
 
 
-_NODES = ["tree", "position", "key", "digest", "found"]
-_BLOCK = pa.schema([("tree", pa.string()), ("block", pa.int64()), ("root", pa.string()), ("whole", pa.bool_()),
+_NODES = ["tree", "total", "position", "key", "digest", "found"]
+_BLOCK = pa.schema([("tree", pa.string()), ("total", pa.int64()), ("block", pa.int64()), ("root", pa.string()),
                     ("keys", pa.list_(pa.string())), ("digests", pa.list_(pa.string())), ("founds", pa.list_(pa.string()))])
 _STEPS = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
 _PROVEN = pa.schema([("tree", pa.string()), ("position", pa.int64()), ("key", pa.string()), ("digest", pa.string()),
@@ -100,31 +100,30 @@ _PROVEN_TYPES = ("tree string, position long, key string, digest string, found s
 
 
 def _placed(nodes: DataFrame, *order: str) -> DataFrame:
-    """`nodes` with `position`, each row's place in its tree; no task needs to see a whole tree."""
+    """`nodes` with each row's `position` in its tree and the tree's `total`; no task needs to see a whole tree."""
     at = stored(nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
                 .withColumn("at", F.monotonically_increasing_id()), "ordered-leaves").withColumn("piece", F.expr("at >> 33"))
     pieces = at.groupBy("tree", "piece").agg(F.min("at").alias("start"), F.count("*").alias("n"))
     earlier = Window.partitionBy("tree").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = pieces.select("tree", "piece", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("start")).alias("shift"))
+    shifts = pieces.select("tree", "piece", F.sum("n").over(Window.partitionBy("tree")).alias("total"),
+                           (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("start")).alias("shift"))
     return at.join(shifts, ["tree", "piece"]).withColumn("position", F.col("at") + F.col("shift")).select(*_NODES)
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
     """One row per aligned block of a tree's nodes, with the root of the block."""
-    large = nodes.where(F.col("position") == BLOCK).select("tree", F.lit(True).alias("large"))
-
     def build(group: pa.Table) -> pa.Table:
         group, tree = group.sort_by("position"), GrowingTree()
         for digest in group.column("digest").to_pylist():
             tree.append(digest)
-        whole = not group.column("large")[0].as_py()
-        values = (group.column("tree")[0].as_py(), group.column("block")[0].as_py(),
-                  tree.finish(None if whole else LEVELS), whole, *(group.column(c).to_pylist() for c in ("key", "digest", "found")))
+        name, total, block = (group.column(c)[0].as_py() for c in ("tree", "total", "block"))
+        values = (name, total, block, tree.finish(None if total <= BLOCK else LEVELS),
+                  *(group.column(c).to_pylist() for c in ("key", "digest", "found")))
         return pa.Table.from_pylist([dict(zip(_BLOCK.names, values))], schema=_BLOCK)
 
-    cut = nodes.join(large, "tree", "left").withColumn("block", F.expr(f"position div {BLOCK}"))
+    cut = nodes.withColumn("block", F.expr(f"position div {BLOCK}"))
     return stored(cut.groupBy("tree", "block").applyInArrow(
-        build, "tree string, block long, root string, whole boolean, keys array<string>, digests array<string>, "
+        build, "tree string, total long, block long, root string, keys array<string>, digests array<string>, "
                "founds array<string>"), "tree-blocks")
 
 
@@ -133,7 +132,8 @@ def _grown(nodes: DataFrame) -> list[DataFrame]:
     rounds = [_blocks(nodes)]
     while not rounds[-1].where("block > 0").isEmpty():
         none = F.lit(None).cast("string")
-        rounds.append(_blocks(rounds[-1].select("tree", F.col("block").alias("position"), none.alias("key"),
+        rounds.append(_blocks(rounds[-1].select("tree", F.ceil(F.col("total") / BLOCK).alias("total"),
+                                                F.col("block").alias("position"), none.alias("key"),
                                                 F.col("root").alias("digest"), none.alias("found"))))
     return rounds
 
@@ -141,11 +141,11 @@ def _grown(nodes: DataFrame) -> list[DataFrame]:
 def _proven(rounds: list[DataFrame], above: DataFrame) -> DataFrame:
     """Every leaf with its witness; `above` (tree, top, witness) continues the witnesses of whole trees."""
     def expand(batches):
-        for tree, block, whole, top, upper, *lists in rows(batches, "tree", "block", "whole", "top", "witness", "keys",
+        for tree, block, total, top, upper, *lists in rows(batches, "tree", "block", "total", "top", "witness", "keys",
                                                            "digests", "founds"):
             grown = GrowingTree()
             nodes = [grown.append(digest) for digest in lists[1]]
-            grown.finish(None if whole else LEVELS)
+            grown.finish(None if total <= BLOCK else LEVELS)
             for i, (node, key, digest, found) in enumerate(zip(nodes, *lists)):
                 yield tree, block * BLOCK + i, key, digest, found, top, node.witness() + upper
 
