@@ -6,8 +6,9 @@
 2. Sets are dealt into regions.  Distances between unrelated texts are all close to 1, where
    pivot documents can't tell them apart, so the top level uses parts of the sets: within a band of
    sizes, hash values cut each set into more parts than two linked sets can differ in, so they
-   share a part that is equal in both.  Sets near the edge of a band are replicated into the
-   band below.  Sets connected by equal parts form a region.
+   share parts that are equal in both.  Sets near the edge of a band are replicated into the
+   band below.  There are spare parts, so each set can do without as many of its most common parts, such as
+   those that a widespread line fills.  Sets connected by the other equal parts form a region.
 3. Within a region, pivots are compared with all members.  A member whose distances to the pivots
    differ by more than the radius from those of every document outside its component can't add a link.
 4. A region too large for one task is dealt into blocks.  Each is joined by itself; then the blocks'
@@ -25,7 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwerk.llm.components import components
@@ -34,8 +35,9 @@ from ledgerwerk.llm.store import stored, table
 from ledgerwerk.llm.words import WordHashes, batched, mix, rows, window_hashes
 
 SHINGLE_WORDS, PERCENT = 3, 90
-#: Shingles that one task compares at once; larger regions are dealt into blocks.
-BLOCK_SHINGLES = 4_000_000
+#: Shingles that one task holds, and those that it may look at while it compares each set with all others.
+#: Larger regions are dealt into blocks.
+BLOCK_SHINGLES, BLOCK_WORK = 4_000_000, 1e10
 #: Fewest parts beyond the number of differences, so that empty parts need no comparison.
 SPARE_PARTS = 3
 
@@ -65,8 +67,11 @@ def spare_parts(low: int, differences: int) -> int:
     return differences + SPARE_PARTS
 
 
-def equal_parts(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of a set, of which two sets that link have at least one in common."""
+def parts_by_band(found: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Hashes of the parts of a set in each of its bands, and how many of them it can do without.
+
+    Without as many of their most common parts, two sets that link still have one in common.
+    """
     low, high = size_band(len(found))
     bands = [(low, high)]
     if low > 1 and len(found) * percent <= (low - 1) * 100:
@@ -81,8 +86,14 @@ def equal_parts(found: np.ndarray, percent: int) -> np.ndarray:
                                 np.arange(n + 1, dtype=np.uint64))
         part = mix(sums[edges[1:]] - sums[edges[:-1]], np.arange(n, dtype=np.uint64), first)
         filled = np.diff(edges) > 0
-        parts.append(part if n - filled.sum() > spare else part[filled])
-    return np.concatenate(parts)
+        empty = n - int(filled.sum())
+        parts.append((part, 0) if empty > spare else (part[filled], spare - empty))
+    return parts
+
+
+def equal_parts(found: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, of which two sets that link have at least one in common."""
+    return np.concatenate([part for part, _ in parts_by_band(found, percent)])
 
 
 class Region:
@@ -127,8 +138,10 @@ class Region:
 
 _PACKS = pa.schema([("pack", pa.string()), ("n_hashes", pa.int64()), ("hashes", pa.binary()),
                     ("sizes", pa.list_(pa.int64())), ("doc_ids", pa.list_(pa.int64())),
-                    ("n_shingles", pa.list_(pa.int64())), ("keys", pa.list_(pa.binary()))])
-_PARTS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("parts", pa.list_(pa.int64()))])
+                    ("n_shingles", pa.list_(pa.int64())), ("keys", pa.list_(pa.binary())),
+                    ("bands", pa.list_(pa.list_(pa.int64())))])
+_PARTS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("band", pa.int64()), ("spare", pa.int64()),
+                    ("parts", pa.list_(pa.int64()))])
 _MEMBERS = pa.schema([("region", pa.int64()), ("block", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()),
                       ("radius", pa.float64())])
 _OPEN = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_())])
@@ -148,34 +161,44 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT, size: int
         for doc_id, text in rows(batches, "doc_id", "text"):
             found = shingles(text, hash_of, size)
             key = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-            yield equal_parts(found, percent) if len(found) else found, (doc_id, len(found), key)
+            bands = parts_by_band(found, percent) if len(found) else []
+            yield (np.concatenate([found[:0], *(part for part, _ in bands)]),
+                   (doc_id, len(found), key, [n for part, spare in bands for n in (len(part), spare)]))
 
     packs = stored(texts.mapInArrow(lambda b: batched(packed(cut(b)), _PACKS, 1), "pack string, n_hashes long, "
                                     "hashes binary, sizes array<long>, doc_ids array<long>, n_shingles array<long>, "
-                                    "keys array<binary>"), "set-parts")
+                                    "keys array<binary>, bands array<array<long>>"), "set-parts")
     every = packs.select(F.explode(F.arrays_zip("doc_ids", "n_shingles", "keys")).alias("d")).select(
         F.col("d.doc_ids").alias("doc_id"), F.col("d.n_shingles").alias("n_shingles"), F.col("d.keys").alias("key"))
     copies = every.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first"))
 
     def suspects(batches):
-        for hashes, sizes, flags, doc_ids, counts in rows(batches, "hashes", "sizes", "flags", "doc_ids", "n_shingles"):
+        for hashes, flags, doc_ids, counts, bands in rows(batches, "hashes", "flags", "doc_ids", "n_shingles", "bands"):
             hashes, at = np.frombuffer(hashes, np.uint64), 0
             found = unpack_flags(hashes, flags)
-            for n, doc_id, count in zip(sizes, doc_ids, counts):
-                if found[at:at + n].any():
-                    yield doc_id, count, hashes[at:at + n][found[at:at + n]].view(np.int64).tolist()
-                at += n
-
-    flagged = with_flags(packs.drop("keys")).mapInArrow(lambda b: batched(suspects(b), _PARTS),
-                                                        "doc_id long, n_shingles long, parts array<long>")
-    parts = stored(flagged.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "shared-parts")
+            for doc_id, count, own in zip(doc_ids, counts, bands):
+                for band, (n, spare) in enumerate(zip(own[::2], own[1::2])):
+                    shared = hashes[at:at + n][found[at:at + n]]
+                    if len(shared) > spare:
+                        yield doc_id, count, band, spare, shared.view(np.int64).tolist()
+                    at += n
+
+    flagged = with_flags(packs.drop("keys")).mapInArrow(
+        lambda b: batched(suspects(b), _PARTS), "doc_id long, n_shingles long, band long, spare long, parts array<long>")
+    shared = stored(flagged.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "shared-parts").select(
+        "doc_id", "n_shingles", "band", "spare", F.explode("parts").alias("part"))
+    common = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "part")
+    parts = stored(shared.join(shared.groupBy("part").count(), "part").withColumn("place", F.row_number().over(common))
+                   .where("place > spare").groupBy("doc_id", "n_shingles").agg(F.collect_set("part").alias("parts")), "rare-parts")
     by_part = parts.select("doc_id", F.explode("parts").alias("part"))
     first = by_part.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     regions = components(by_part.join(first, "part").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
     sized = regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")).join(
         parts.select("doc_id", "n_shingles"), "doc_id")
-    blocks = sized.groupBy("region").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    total = F.sum("n_shingles")
+    blocks = sized.groupBy("region").agg(F.greatest(
+        F.ceil(total / block_shingles), F.ceil(F.sqrt(total * F.count("*") / BLOCK_WORK))).alias("blocks"))
     members = sized.join(blocks, "region").select("doc_id", "region", "blocks", F.expr(
         "pmod(xxhash64(doc_id), blocks)").alias("block"))
 

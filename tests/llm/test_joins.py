@@ -107,3 +107,17 @@ def test_nearest_against_brute_force(spark):
     assert found >= 0.9 * total and {r.query_id for r in got} == set(range(0, 600, 50))
     assert [r.vec_id for r in got if r.query_id == 50][:4] == [10, 11, 12, 13]
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_line_in_many_unrelated_texts_forms_no_region(spark, monkeypatch):
+    """Texts that only have a line in common are never compared, and the links between others are found."""
+    rng, compared = random.Random(8), []
+    line = " ".join(f"line{i}" for i in range(12))
+    texts = [f"{' '.join(f'w{rng.randrange(10**6)}' for _ in range(90))} {line}" for _ in range(300)]
+    texts += [texts[i].replace(texts[i].split()[40], "other") for i in range(0, 60, 2)]
+    joined = near_duplicates.components
+    monkeypatch.setattr(near_duplicates, "components", lambda edges: compared.append(edges.count()) or joined(edges))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs, percent=80, size=5).collect()}
+    assert got == {i: i if i < 300 else 2 * (i - 300) for i in range(330)}
+    assert compared[0] < 2 * 30 * 100
