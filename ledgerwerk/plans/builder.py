@@ -125,11 +125,11 @@ class MartBuilder:
             counts = {r[0]: r[1] for r in self.reports().where(F.col("from_date").isin(list(periods.values())))
                       .groupBy("from_date").count().collect()}
         except Exception as exc:
-            for r in report_dates:
-                log.record(f"FILL_F101_ROUND_F for {r}", start, dt.datetime.now(), "FAILED", None, str(exc))
+            log.record_all([(f"FILL_F101_ROUND_F for {r}", start, dt.datetime.now(), "FAILED", None, str(exc))
+                            for r in report_dates])
             raise
-        for r, first in periods.items():
-            log.record(f"FILL_F101_ROUND_F for {r}", start, dt.datetime.now(), "COMPLETED", counts.get(first, 0))
+        log.record_all([(f"FILL_F101_ROUND_F for {r}", start, dt.datetime.now(), "COMPLETED", counts.get(first, 0), None)
+                        for r, first in periods.items()])
         return list(periods.values())
 
     # -- what the stored marts were built from ---------------------------------

@@ -1,26 +1,28 @@
-"""The warehouse: catalog tables over Parquet folders, slice replacement, audit log.
-
-Tables are external Parquet tables registered in the session catalog, one
-database per layer (detail `ds`, marts `dm`, audit `logs`), partitioned by
-their slice column so that a rerun replaces whole partitions:
-
-* `replace_slices` overwrites the partitions present in the new rows
-  (dynamic partition overwrite) and empties requested slices that came out
-  empty (a static `INSERT OVERWRITE ... PARTITION`), so reruns are idempotent
-  and an emptied day is cleared;
-* `replace_all` writes the new contents to a folder of their own and then points the table at it,
-  so a failed write leaves the old rows in place.  Earlier folders are kept for the operator to remove;
-* rows are staged with `checkpoint()` (in the session's checkpoint folder)
-  before they are written, so a job may read the table it replaces and a
-  validation failure never leaves a half-written table.
+"""The warehouse: tables kept as Parquet folders that many jobs can write at once, and the audit log.
+
+Tables are grouped in layers (detail `ds`, marts `dm`, audit `logs`).  Every write goes to a new folder
+inside the table's own, `write=<time>-<kind>-<id>`, and counts from the moment Spark marks it complete:
+
+* `replace_all` takes the place of everything before it;
+* `replace_slices` takes the place of the slices (days, periods, files) that it names or has rows for;
+* `append` adds rows.
+
+So jobs never meet in one folder, a failed write changes nothing, and a job may read the table that it
+replaces, as may others that have started to read.  Earlier folders are kept for the operator to remove.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
+import random
 import re
 import time
+import uuid
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,108 +77,102 @@ class Warehouse:
     def name(self, spec: TableSpec) -> str:
         return f"{self.database(spec.layer)}.{spec.name}"
 
-    def location(self, spec: TableSpec) -> str:
-        """The folder with the table's present contents: the last one written whole, if any."""
-        base = f"{self.root}/{spec.layer}/{spec.name}"
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{base}.v*/_SUCCESS")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return max((f.getPath().getParent().toString() for f in found or ()), default=base)
+    def folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.layer}/{spec.name}"
 
     # -- DDL ------------------------------------------------------------------
     def ensure(self, spec: TableSpec) -> str:
-        """Create the table if absent: typed columns, comments, partitioning.
-
-        Partitions that an earlier session stored in the table's folder are taken up again.
-        """
-        if not self.spark.catalog.tableExists(self.name(spec)):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)}")
-            self._declare(spec, self.location(spec))
-        return self.name(spec)
-
-    def _declare(self, spec: TableSpec, folder: str) -> None:
+        """Declare the table in the catalog if absent: typed columns, comments, partitioning.  `table` reads its rows."""
         cols = ", ".join(
             f"`{c.name}` {_sql_type(c.dtype)}" + (f" COMMENT {_literal(c.comment)}" if c.comment else "")
             for c in spec.columns)
         parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         comment = f" COMMENT {_literal(spec.comment)}" if spec.comment else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({cols}) USING parquet{parts}"
-            f"{comment} LOCATION '{folder}'")
-        if spec.partition_by:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
-            self.spark.sql(f"ALTER TABLE {self.name(spec)} RECOVER PARTITIONS")
+        if not self.spark.catalog.tableExists(self.name(spec)):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({cols}) USING parquet{parts}{comment} "
+                           f"LOCATION '{self.folder(spec)}'")
+        return self.name(spec)
+
+    # -- reads ----------------------------------------------------------------
+    def _paths(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().toString() for f in found or ()]
+
+    def _current(self, spec: TableSpec) -> dict[str, list[str] | None]:
+        """The writes that hold the table's present rows, each with those of its slices that still count, or None for all."""
+        done = sorted(p.split("/")[-2].removeprefix("write=") for p in self._paths(f"{self.folder(spec)}/write=*/_SUCCESS"))
+        whole = [i for i, w in enumerate(done) if "-all-" in w]
+        done = done[whole[-1]:] if whole else done
+        if not spec.partition_by or all("-all-" in w or "-rows-" in w for w in done):
+            return dict.fromkeys(done)
+        held = defaultdict(set)
+        for path in self._paths(f"{self.folder(spec)}/write=*/{spec.partition_by[0]}=*"):
+            write, part = path.split("/")[-2:]
+            held[write.removeprefix("write=")].add(unquote(part.split("=", 1)[1]))
+        latest: dict[str, list[str]] = defaultdict(list)
+        for write in done:
+            for value in held[write]:
+                latest[value] = latest[value] + [write] if "-rows-" in write else [write]
+        live = defaultdict(list)
+        for value, writes in latest.items():
+            for write in writes:
+                live[write].append(value)
+        return {w: None if len(values) == len(held[w]) else sorted(values) for w, values in live.items()}
 
     def table(self, spec: TableSpec) -> DataFrame:
-        self.ensure(spec)
-        self.spark.catalog.refreshTable(self.name(spec))
-        return self.spark.table(self.name(spec))
+        """The table's present rows; later writes don't change what is read."""
+        current = self._current(spec)
+        types = {c.name: c.dtype for c in spec.columns}
+        order = [c for c in types if c not in spec.partition_by] + list(spec.partition_by)
+        schema = T.StructType([T.StructField(c, types[c]) for c in order])
+        if not current:
+            return self.spark.createDataFrame([], schema)
+        base = self.folder(spec)
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("write", T.StringType())])).option(
+            "basePath", base).parquet(*[f"{base}/write={w}" for w in sorted(current)])
+        if any(current.values()):
+            value = F.col(spec.partition_by[0]).cast("string")
+            rows = rows.where(reduce(lambda a, b: a | b, [
+                (F.col("write") == w) & (value.isin(v) if v else F.lit(True)) for w, v in sorted(current.items())]))
+        return rows.select(*order)
 
     # -- writes ---------------------------------------------------------------
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise rows in the checkpoint folder, cutting their lineage."""
         return df.checkpoint(eager=True)
 
-    def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool, mode: str = "static") -> None:
-        """insertInto with the partition overwrite mode set for this statement only."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, mode)
-        try:
-            self._ordered(spec, df).write.insertInto(self.name(spec), overwrite=overwrite)
-        finally:
-            self.spark.conf.set(key, before)
-
-    def _ordered(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Columns in the catalog table's order (partition columns last), cast to their types."""
-        types = {c.name: c.dtype for c in spec.columns}
-        order = self.spark.table(self.name(spec)).columns
-        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in order])
+    def _write(self, spec: TableSpec, df: DataFrame, kind: str, slices=()) -> int:
+        """Write `df` to a folder of its own; `slices` without rows are empty from then on.  Returns rows written."""
+        self.ensure(spec)
+        folder = f"{self.folder(spec)}/write={time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
+        for value in slices:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{spec.partition_by[0]}={quote(str(value))}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+        counted = Observation()
+        rows = df.select(*[(F.col(c.name) if c.name in df.columns else F.lit(None)).cast(c.dtype).alias(c.name)
+                           for c in spec.columns]).observe(counted, F.count(F.lit(1)).alias("rows"))
+        if kind == "slices":
+            # A slice's rows meet in as few tasks as their size allows: small slices
+            # share a writer, and adaptive execution splits a large one over several.
+            rows = rows.hint("rebalance", *spec.partition_by)
+        rows.write.mode("append").partitionBy(*spec.partition_by).parquet(folder)
+        return counted.get["rows"]
 
     def replace_all(self, spec: TableSpec, df: DataFrame) -> int:
         """Replace the whole contents of a table in one step; returns rows written.
 
         `df` may read the table itself.  Columns that `df` lacks become null.
         """
-        self.ensure(spec)
-        folder = f"{self.root}/{spec.layer}/{spec.name}.v{time.time_ns()}"
-        counted = Observation()
-        rows = self._ordered(spec, df).observe(counted, F.count(F.lit(1)).alias("rows"))
-        rows.write.partitionBy(*spec.partition_by).parquet(folder)
-        if spec.partition_by:
-            self.spark.sql(f"DROP TABLE {self.name(spec)}")
-            self._declare(spec, folder)
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.name(spec))
-        return counted.get["rows"]
+        return self._write(spec, df, "all")
 
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        self.ensure(spec)
-        self._insert(spec, df, overwrite=False)
-        self.spark.catalog.refreshTable(self.name(spec))
+    def append(self, spec: TableSpec, df: DataFrame) -> int:
+        return self._write(spec, df, "rows")
 
     def replace_slices(self, spec: TableSpec, df: DataFrame, slices=None) -> int:
-        """Overwrite the partitions present in `df`; empty each of `slices` that `df` lacks."""
-        self.ensure(spec)
-        (col,) = spec.partition_by
-        rows = self.stage(self._ordered(spec, df))
-        present = {r[0] for r in rows.select(col).distinct().collect()}
-        if present:
-            # A slice's rows meet in as few tasks as their size allows: small slices
-            # share a writer, and adaptive execution splits a large one over several.
-            self._insert(spec, rows.hint("rebalance", col), overwrite=True, mode="dynamic")
-        for value in sorted(set(slices or ()) - present):
-            self.clear_slice(spec, value)
-        self.spark.catalog.refreshTable(self.name(spec))
-        return rows.count()
-
-    def clear_slice(self, spec: TableSpec, value) -> None:
-        (col,) = spec.partition_by
-        data_cols = [c for c in spec.columns if c.name != col]
-        nulls = ", ".join(f"CAST(NULL AS {_sql_type(c.dtype)})" for c in data_cols)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(spec)} PARTITION ({col} = {_literal(value)}) "
-                       f"SELECT {nulls} WHERE false")
+        """Replace the slices that `df` has rows for; empty each of `slices` that it lacks."""
+        return self._write(spec, df, "slices", slices or ())
 
     def truncate(self, spec: TableSpec) -> None:
         """Empty a table."""
@@ -187,6 +183,10 @@ class Warehouse:
         return AuditLog(self)
 
 
+#: Tells apart entries of one microsecond.  Each process starts at a number of its own.
+_LOGGED = itertools.count(random.SystemRandom().randrange(4096))
+
+
 class AuditLog:
     """Append-only log of job runs (logs.etl_logs)."""
 
@@ -196,18 +196,15 @@ class AuditLog:
     def rows(self) -> DataFrame:
         return self.wh.table(ETL_LOGS)
 
-    def next_id(self) -> int:
-        """Time-ordered id from the Spark driver's clock, above every stored id."""
-        top = self.rows().agg(F.max("log_id")).first()[0]
-        now = time.time_ns() // 1000
-        return max(now, (top or 0) + 1)
-
     def record(self, process_name: str, start: dt.datetime, end: dt.datetime | None, status: str,
                rows_processed: int | None = None, error_message: str | None = None) -> int:
-        log_id = self.next_id()
-        row = [(log_id, process_name, start, end, status, rows_processed, error_message)]
-        self.wh.append(ETL_LOGS, self.wh.spark.createDataFrame(row, ETL_LOGS.schema))
-        return log_id
+        return self.record_all([(process_name, start, end, status, rows_processed, error_message)])[0]
+
+    def record_all(self, runs: list[tuple]) -> list[int]:
+        """Log several runs in one write; returns their ids, which follow the clock."""
+        ids = [(time.time_ns() // 1000 << 12) + next(_LOGGED) % 4096 for _ in runs]
+        self.wh.append(ETL_LOGS, self.wh.spark.createDataFrame([(i, *r) for i, r in zip(ids, runs)], ETL_LOGS.schema))
+        return ids
 
 
 class Run:
