@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.functions.money import is_rub, ledger_number, ledger_prefix, money, valid_on
-from ledgerwerk.schemas import REPORT_COLUMNS, REPORT_MEASURES
+from ledgerwerk.schemas import MONEY, REPORT_COLUMNS, REPORT_MEASURES
 
 KEYS = ["ledger_account", "chapter", "characteristic"]
 
@@ -161,6 +161,27 @@ def form_101_strict(balances: DataFrame, turnover_strict: DataFrame, accounts: D
                          "characteristic", *REPORT_MEASURES)
 
 
+def with_subtotals(sheet: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of a strict sheet and their sums per first-order account, section and chapter of the chart.
+
+    The chart's version in force on the period's last day counts.  Null groups stay apart from subtotals by `level`.
+    """
+    chart = ledger.select(F.col("ledger_account").alias("_ledger"), "section_number", "ledger1_account", "start_date", "end_date")
+    in_force = ((F.col("ledger_account").try_cast("int") == F.col("_ledger")) & (F.col("start_date") <= F.col("to_date"))
+                & (F.coalesce("end_date", "to_date") >= F.col("to_date")))
+    places = sheet.select("to_date", "ledger_account").distinct().join(chart, in_force).groupBy("to_date", "ledger_account").agg(
+        F.max_by(F.struct("section_number", "ledger1_account"), "start_date").alias("place")).select(
+        "to_date", "ledger_account", "place.*")
+    period, levels = ["from_date", "to_date", "characteristic"], ["chapter", "section_number", "ledger1_account", "ledger_account"]
+    names = F.array(*[F.lit(n) for n in ("ledger", "first_order", "section", "chapter")])
+    rows = sheet.join(places, ["to_date", "ledger_account"], "left")
+    # Each level that is summed up sets one more of the lowest bits of the grouping id.
+    level = F.element_at(names, (F.bit_count(F.grouping_id()) + 1).cast("int"))
+    return rows.groupingSets([period + levels[:n] for n in (4, 3, 2, 1)], *period, *levels).agg(
+        level.alias("level"), *[F.sum(m).cast(MONEY).alias(m) for m in REPORT_MEASURES]).select(
+        "from_date", "to_date", "level", "characteristic", *levels, *REPORT_MEASURES)
+
+
 def consistency_check(sheet: DataFrame) -> DataFrame:
     """split_ok: rub + val = total for all four groups (null as 0); drift: closing vs opening +- turnover."""
     def z(c):

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwerk.operators import quality as ops
+from ledgerwerk.operators.profile import declared_types
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import account_ledger_map as ledger_map
 from ledgerwerk.operators.turnover import daily_leg_sums as leg_sums
 from ledgerwerk.operators.versions import attach_segment_value, segments
 from ledgerwerk.functions.money import valid_on
 from ledgerwerk.plans.marts import RATE_SQL
+from ledgerwerk.schemas import DETAIL_TABLES, ETL_LOGS
 from ledgerwerk.sources.tables import DetailLayer
 
 SEED = dt.date(2017, 12, 31)
@@ -67,6 +70,12 @@ def ledger_version_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ledger_version_fanout(d.ledger, d.accounts)
 
 
+def declared_types_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the detail tables and the audit log, with its range and the cells that break its declaration."""
+    d = DetailLayer(spark, data_dir)
+    return reduce(DataFrame.unionByName, [declared_types(d.table(s.name), s) for s in (*DETAIL_TABLES, ETL_LOGS)])
+
+
 def account_currency_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account versions whose currency fields disagree."""
     d = DetailLayer(spark, data_dir)

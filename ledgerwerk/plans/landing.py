@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.operators import ingest
 from ledgerwerk.operators.report import report_period
+from ledgerwerk.operators.versions import merge_versions
 from ledgerwerk.plans.builder import SEED, MartBuilder
 from ledgerwerk.schemas import (DETAIL_TABLES, FT_BALANCE_F, FT_POSTING_F, INCREMENTAL_POSTINGS, LOAD_PROGRESS,
                                 MD_ACCOUNT_D, MD_CURRENCY_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S, QUARANTINE,
@@ -162,6 +163,13 @@ def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, MD_ACCOUNT_D)
 
 
+def merge_account_versions(wh: Warehouse, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Merge delivered account versions into `stored` and make the result the stored account table, in one step."""
+    with Run(wh, "MERGE_md_account_d") as run:
+        run.rows = wh.replace_all(MD_ACCOUNT_D, merge_versions(stored, delivered))
+    return wh.table(MD_ACCOUNT_D).select(*MD_ACCOUNT_D.column_names)
+
+
 def load_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the source balances from their extracts with key and NOT NULL checks."""
     return _load(spark, data_dir, FT_BALANCE_F)

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwerk.operators.report import (KEYS, REPORT_COLUMNS, _info, consistency_check, form_101_strict as
-                                         strict_sheet, ledger_balances, ledger_turnovers, report_period)
+                                         strict_sheet, ledger_balances, ledger_turnovers, report_period, with_subtotals)
 from ledgerwerk.operators.balances import opening_snapshot as snapshot_rows
 from ledgerwerk.operators.turnover import TURNOVER_COLUMNS, account_turnover as turnover_rows
 from ledgerwerk.operators.turnover import account_turnover_strict as strict_rows
 from ledgerwerk.plans.builder import BALANCE_COLUMNS, SEED, SPAN_END, MartBuilder, day_range
 from ledgerwerk.schemas import ACCOUNT_BALANCE
+from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Run
 
 BALANCE_DAY = dt.date(2018, 3, 1)
@@ -212,6 +213,11 @@ def form_101_strict(spark: SparkSession, data_dir: str, report_dates=(REPORT_DAT
         .select(*REPORT_COLUMNS)
 
 
+def form_101_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict sheets of all months with subtotals per first-order account, section and chapter."""
+    return with_subtotals(form_101_strict(spark, data_dir, ALL_REPORT_DATES), DetailLayer(spark, data_dir).ledger)
+
+
 def form_101_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every strict sheet row of 2018-02-01..2018-07-01: split sums and opening +- turnover = closing."""
     return consistency_check(form_101_strict(spark, data_dir, ALL_REPORT_DATES))

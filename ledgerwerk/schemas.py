@@ -228,3 +228,9 @@ LOAD_PROGRESS = TableSpec(
     (C("job", T.StringType()), C("item", T.StringType()), C("rows", T.LongType()),
      C("done_at", T.TimestampNTZType())),
     comment="completed units of restartable jobs")
+
+HOURLY_PEAKS = TableSpec(
+    "logs", "hourly_peaks",
+    (C("hour", T.TimestampNTZType(), comment="start of the clock hour"),
+     C("peak", T.LongType(), comment="most runs under way at one instant")),
+    comment="how many runs were under way at once, by clock hour")

@@ -19,7 +19,12 @@ DELIMITERS = (";", ",", "\t", "|")
 
 
 def csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file in `folder` as landed lines: file_name, line_no (from 1) and line.
+    """The lines of every file in `folder` as landed lines: file_name, line_no (from 1) and line."""
+    return csv_folder_pieces(spark, folder).drop("piece")
+
+
+def csv_folder_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines with `piece`, where in its file the piece starts that was read together.
 
     Files may be split over many tasks.  Lines are numbered within each split as they are read, and the
     line counts of a file's earlier splits are added.
@@ -31,7 +36,7 @@ def csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = read.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
     splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
     return read.join(splits, ["file_name", "split"]).select(
-        "file_name", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
+        "file_name", F.col("split").alias("piece"), (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
 
 
 def mapped_columns(spec: TableSpec) -> list[str]:
