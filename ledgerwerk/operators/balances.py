@@ -9,17 +9,14 @@ For a range the job does not loop over days.  Once a balance has two
 decimals, round(b + x) equals b + round(x) except on a half-kopeck tie whose
 rounding direction flips because b + x and x have opposite signs.  So the
 range is one running window sum per account of the rounded daily movements,
-exact for every account without such a flip.  The rare accounts that do hit
-one are re-folded day by day, exactly, in a grouped pandas step; a group is
-one account's days, so its size is bounded by the range, never by the data.
+and the rare ties that a day has behind it are folded in order to correct it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,25 +119,21 @@ def _is_tie(x):
     return (scaled - F.floor(scaled)) == F.lit(Decimal("0.5"))
 
 
-FOLD_SCHEMA = "on_date date, account_rk bigint, balance_out decimal(23,8), balance_out_rub decimal(23,8)"
+BALANCE_SCHEMA = "on_date date, account_rk bigint, balance_out decimal(23,8), balance_out_rub decimal(23,8)"
 
 
-def _fold_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact day-by-day recurrence for one account (used only on tie flips)."""
-    pdf = pdf.sort_values("on_date")
-    cent = Decimal("0.01")
-    out_b, out_r = [], []
-    with localcontext() as ctx:
-        ctx.prec = 60
-        b = Decimal(pdf["b0"].iloc[0])
-        r = Decimal(pdf["r0"].iloc[0])
-        for x, y in zip(pdf["x"], pdf["y"]):
-            b = (b + Decimal(x)).quantize(cent, rounding=ROUND_HALF_UP)
-            r = (r + Decimal(y)).quantize(cent, rounding=ROUND_HALF_UP)
-            out_b.append(b)
-            out_r.append(r)
-    return pd.DataFrame({"on_date": pdf["on_date"].values, "account_rk": pdf["account_rk"].values,
-                         "balance_out": out_b, "balance_out_rub": out_r})
+def _tie_shift(ties):
+    """What the ties so far add to a running sum of rounded movements.
+
+    A half kopeck rounds away from zero, so a movement that ends in one rounds the other way when the balance
+    that it leads to has the other sign.  `ties` holds such movements in order, each with the sum before it.
+    """
+    def step(shift, tie):
+        after = tie["before"] + shift + tie["x"]
+        other_way = F.when(tie["x"] < 0, F.lit(Decimal("0.01"))).otherwise(F.lit(Decimal("-0.01")))
+        return (shift + F.when((after < 0) != (tie["x"] < 0), other_way).otherwise(F.lit(Decimal("0.00")))).cast(MOVE)
+
+    return F.aggregate(ties, F.lit(0).cast(MOVE), step)
 
 
 def balance_range(snapshot: DataFrame, turnover: DataFrame, accounts: DataFrame,
@@ -155,7 +148,7 @@ def balance_range(snapshot: DataFrame, turnover: DataFrame, accounts: DataFrame,
     seed, end = _d(seed), _d(end)
     start = seed + dt.timedelta(days=1)
     if end < start:
-        return snapshot.sparkSession.createDataFrame([], FOLD_SCHEMA)
+        return snapshot.sparkSession.createDataFrame([], BALANCE_SCHEMA)
     seeds = _seed_per_account(snapshot, seed)
     if check:
         check_range_inputs(accounts, seeds, seed, end)
@@ -168,23 +161,14 @@ def balance_range(snapshot: DataFrame, turnover: DataFrame, accounts: DataFrame,
                        _movement(sign, "D", "C").alias("x"), _movement(sign, "Dr", "Cr").alias("y"))
     first = F.col("on_date") == F.lit(start)
     run = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("account_rk")
-    cols = {}
-    for name, x, seed_col in (("b", "x", "b0"), ("r", "y", "r0")):
-        term = F.when(first, F.round(F.col(seed_col) + F.col(x), 2)).otherwise(F.round(F.col(x), 2))
-        cols[f"{name}_term"] = term
-    rows = rows.withColumns(cols)
-    rows = rows.withColumns({"b_base": F.sum("b_term").over(run), "r_base": F.sum("r_term").over(run)})
-    flips = []
-    for name, x in (("b", "x"), ("r", "y")):
-        prev = F.col(f"{name}_base") - F.col(f"{name}_term")
-        flips.append(~first & _is_tie(F.col(x)) & (((prev + F.col(x)) < 0) != (F.col(x) < 0)))
-    rows = rows.withColumn("_flip", F.max((flips[0] | flips[1]).cast("int")).over(whole))
-    clean = rows.where(F.col("_flip") == 0).select(
-        "on_date", "account_rk", money("b_base").alias("balance_out"), money("r_base").alias("balance_out_rub"))
-    exact = (rows.where(F.col("_flip") == 1).select("account_rk", "on_date", "b0", "r0", "x", "y")
-             .groupBy("account_rk").applyInPandas(_fold_account, FOLD_SCHEMA))
-    return clean.unionByName(exact.select(*BALANCE_COLUMNS))
+    for x, seed_col in (("x", "b0"), ("y", "r0")):
+        rows = rows.withColumn(f"{x}_term", F.when(first, F.round(F.col(seed_col) + F.col(x), 2)).otherwise(F.round(F.col(x), 2)))
+    rows = rows.withColumns({f"{x}_base": F.sum(f"{x}_term").over(run) for x in ("x", "y")})
+    rows = rows.withColumns({f"{x}_ties": F.collect_list(F.when(~first & _is_tie(F.col(x)), F.struct(
+        (F.col(f"{x}_base") - F.col(f"{x}_term")).alias("before"), F.col(x).alias("x")))).over(run) for x in ("x", "y")})
+    return rows.select("on_date", "account_rk", *[
+        money(F.col(f"{x}_base") + _tie_shift(F.col(f"{x}_ties"))).alias(name)
+        for x, name in (("x", "balance_out"), ("y", "balance_out_rub"))])
 
 
 def balance_day(previous: DataFrame, turnover: DataFrame, accounts: DataFrame, day,

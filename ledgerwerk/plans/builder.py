@@ -132,6 +132,12 @@ class MartBuilder:
                         for r, first in periods.items()])
         return list(periods.values())
 
+    def log_slices(self, process: str, rows: DataFrame, days: list[dt.date], start: dt.datetime) -> None:
+        """One audit row for each of `days` that was rebuilt since `start`, with the rows that it now holds."""
+        counts = dict(rows.where(F.col("on_date").isin(days)).groupBy("on_date").count().collect())
+        end = dt.datetime.now()
+        self.wh.audit().record_all([(f"{process} for {d}", start, end, "COMPLETED", counts.get(d, 0), None) for d in days])
+
     # -- what the stored marts were built from ---------------------------------
     def fingerprint(self) -> str:
         """Changes whenever a file of the input tables is added, removed, resized or rewritten."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -84,6 +85,28 @@ def test_balance_fold_handles_half_kopeck_ties(spark):
     assert [rows[(2, D(2018, 1, d))].balance_out_rub for d in range(1, 6)] == want2
 
 
+def test_balance_range_equals_a_daily_loop(spark):
+    rng, seed = random.Random(7), D(2017, 12, 31)
+    cent = Decimal("0.01")
+    moves = {(a, seed + dt.timedelta(days=n)): Decimal(rng.randrange(-40, 40)) / 2000 for a in range(1, 40) for n in range(1, 32)}
+    starts = {a: Decimal(rng.randrange(-5, 5)) / 100 for a in range(1, 40)}
+    accounts = spark.createDataFrame([(a, A, D(2017, 1, 1), D(2050, 12, 31)) for a in starts],
+                                     "account_rk long, char_type string, data_actual_date date, data_actual_end_date date")
+    money = ", ".join(f"{c} decimal(23,8)" for c in ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"))
+    turnover = spark.createDataFrame([(a, day, x, None, None, x) for (a, day), x in moves.items()], f"account_rk long, on_date date, {money}")
+    snapshot = spark.createDataFrame([(seed, a, b, b) for a, b in starts.items()],
+                                     "on_date date, account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    want = {}
+    for a, start in starts.items():
+        own = rub = start
+        for n in range(1, 32):
+            day = seed + dt.timedelta(days=n)
+            own, rub = ((own + moves[a, day]).quantize(cent, ROUND_HALF_UP), (rub - moves[a, day]).quantize(cent, ROUND_HALF_UP))
+            want[a, day] = (own, rub)
+    got = balance_range(snapshot, turnover, accounts, seed, D(2018, 1, 31)).collect()
+    assert {(r.account_rk, r.on_date): (r.balance_out, r.balance_out_rub) for r in got} == want
+
+
 def test_balance_range_fails_without_prior_balance(spark):
     accounts = spark.createDataFrame([(D(2018, 1, 10), D(2050, 12, 31), 7, "30102810000000000007", A, 1, "810")],
                                      ACC)

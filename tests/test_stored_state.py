@@ -71,6 +71,14 @@ def test_one_audit_row_per_report(spark, tmp_path):
     assert log.where("status = 'COMPLETED'").select("process_name").distinct().count() == 6
 
 
+def test_late_postings_log_each_rebuilt_slice(spark, tmp_path):
+    folder = copy_of(spark, f"{tmp_path}/late")
+    listed = maintenance.rerun_after_late_postings(spark, folder).collect()
+    log = Warehouse.for_data(spark, folder).table(ETL_LOGS).where("status = 'COMPLETED'").select("process_name").collect()
+    names = {"turnover": "P_FILL_ACCOUNT_TURNOVER", "balance": "P_FILL_ACCOUNT_BALANCE", "report": "FILL_F101_ROUND_F"}
+    assert len(listed) > 100 and {f"{names[r.table_name]} for {r.slice_date}" for r in listed} <= {r[0] for r in log}
+
+
 @pytest.mark.parametrize("d", [";", ",", "\t", "|"])
 def test_split_cells(spark, d):
     long = "y" * 100_000
