@@ -12,7 +12,7 @@ from ledgerwerk.operators.profile import declared_types
 from ledgerwerk.operators.versions import merge_versions
 from ledgerwerk.plans import audit, checks, marts, statements
 from ledgerwerk.schemas import ASSET, MD_CURRENCY_D, REPORT_MEASURES
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck
 
 LEVELS = ["chapter", "section_number", "ledger1_account", "ledger_account"]
 
@@ -56,6 +56,24 @@ def test_running_balance_ends_at_the_closing_balance(spark):
         assert balance.quantize(Decimal("0.01"), ROUND_HALF_UP) == day[0].closing_balance
 
 
+def test_corrections_turn_stored_balances_into_full_ones(spark):
+    folder, cutoff = data_dir("sf0.001"), "TIMESTAMP '2018-04-10 00:00:00'"
+    con = duck(folder)
+    query = f"SELECT * FROM ({statements.BALANCES_AFTER_STREAM_SQL}) WHERE on_date <= DATE '2018-03-31'"
+    full = {r[:2]: r[2:] for r in con.execute(query).fetchall()}
+    con.execute(f"CREATE OR REPLACE VIEW ft_posting_f AS SELECT * FROM '{folder}/ft_posting_f.parquet' WHERE loaded_at <= {cutoff}")
+    corrected = {r[:2]: r[2:] for r in con.execute(query).fetchall()}
+    assert corrected != full
+    rows = statements.balance_corrections(spark, folder).collect()
+    for r in rows:
+        for day in range((r.to_date - r.from_date).days + 1):
+            key = (r.from_date + dt.timedelta(days=day), r.account_rk)
+            corrected[key] = (corrected[key][0] + r.correction, corrected[key][1] + r.correction_rub)
+    assert corrected == full
+    ends = {(r.account_rk, r.to_date + dt.timedelta(days=1), r.correction, r.correction_rub) for r in rows}
+    assert not ends & {(r.account_rk, r.from_date, r.correction, r.correction_rub) for r in rows}
+
+
 def test_delivered_versions_close_the_ones_before(spark):
     def d(n):
         return dt.date(2018, 1, n)
