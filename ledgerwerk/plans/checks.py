@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwerk.operators import quality as ops
+from ledgerwerk.operators.loops import circular_transfers as transfer_loops
 from ledgerwerk.operators.profile import declared_types
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import account_ledger_map as ledger_map
@@ -18,6 +19,7 @@ from ledgerwerk.functions.money import valid_on
 from ledgerwerk.plans.marts import RATE_SQL
 from ledgerwerk.schemas import DETAIL_TABLES, ETL_LOGS
 from ledgerwerk.sources.tables import DetailLayer
+from ledgerwerk.sources.warehouse import Warehouse
 
 SEED = dt.date(2017, 12, 31)
 SPAN_END = dt.date(2018, 6, 30)
@@ -148,6 +150,14 @@ def posting_rub_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.withColumn("imbalance_rub", exact.cast("decimal(38,8)"))
 
 
+def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts round which money went within seven days, by the rouble value of each posting's debit leg."""
+    Warehouse.for_data(spark, data_dir)
+    return transfer_loops(posting_rub_amounts(spark, data_dir).select(
+        F.col("debet_account_rk").alias("source"), F.col("credit_account_rk").alias("target"), F.col("oper_date").alias("day"),
+        F.col("debet_amount_rub").alias("value")))
+
+
 def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rouble turnover between every pair of debited and credited ledger accounts.
 
@@ -335,3 +345,12 @@ FROM (SELECT r.*,
     FROM md_account_d a WHERE a.account_rk = r.credit_account_rk
      AND r.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date) AS credit_ledger
   FROM ({POSTING_RUB_AMOUNTS_SQL}) r) GROUP BY 1, 2, 3"""
+
+CIRCULAR_TRANSFERS_SQL = f"""WITH m AS (
+  SELECT debet_account_rk AS f, credit_account_rk AS t, oper_date AS d, CAST(debet_amount_rub AS DECIMAL(30, 8)) AS v
+  FROM ({POSTING_RUB_AMOUNTS_SQL}) WHERE debet_amount_rub > 0 AND debet_account_rk <> credit_account_rk)
+SELECT a.f AS first_account_rk, b.f AS second_account_rk, c.f AS third_account_rk, count(*) AS loops,
+  min(a.d) AS first_date, max(c.d) AS last_date
+FROM m a JOIN m b ON b.f = a.t AND b.d BETWEEN a.d AND a.d + 7 AND b.v * 10 BETWEEN a.v * 9 AND a.v * 11
+JOIN m c ON c.f = b.t AND c.t = a.f AND c.d BETWEEN b.d AND a.d + 7 AND c.v * 10 BETWEEN a.v * 9 AND a.v * 11
+GROUP BY 1, 2, 3"""

@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerwerk.operators.audit import hourly_peaks, overlapping_runs, runs_by_hour
+from ledgerwerk.operators.loops import circular_transfers
 from ledgerwerk.operators.profile import declared_types
 from ledgerwerk.operators.versions import merge_versions
 from ledgerwerk.plans import audit, checks, marts, statements
@@ -74,6 +75,16 @@ def test_corrections_turn_stored_balances_into_full_ones(spark):
     assert not ends & {(r.account_rk, r.from_date, r.correction, r.correction_rub) for r in rows}
 
 
+def test_money_that_goes_in_circles(spark):
+    folder = data_dir("sf0.001")
+    assert_same_rows(checks.circular_transfers(spark, folder), folder, checks.CIRCULAR_TRANSFERS_SQL)
+    day = dt.date(2018, 1, 5)
+    moves = [(1, 2, day, 100), (2, 3, day, 110), (3, 1, day + dt.timedelta(days=7), 90), (3, 1, day + dt.timedelta(days=8), 90),
+             (3, 1, day, 89), (2, 2, day, 100), (4, 5, day, 0), (5, 6, day, None), (1, 2, day, 100)]
+    rows = spark.createDataFrame(moves, "source long, target long, day date, value long")
+    assert circular_transfers(rows).collect() == [(1, 2, 3, 2, day, day + dt.timedelta(days=7))]
+
+
 def test_delivered_versions_close_the_ones_before(spark):
     def d(n):
         return dt.date(2018, 1, n)
