@@ -48,6 +48,9 @@ def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+_KNOWN_SLICES: dict[str, set[str]] = {}
+
+
 class Warehouse:
     """A set of layered tables under one root folder."""
 
@@ -100,6 +103,12 @@ class Warehouse:
         found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
         return [f.getPath().toString() for f in found or ()]
 
+    def _slices(self, write: str, column: str) -> set[str]:
+        """The slices in the folder of a complete write, which never change."""
+        if write not in _KNOWN_SLICES:
+            _KNOWN_SLICES[write] = {unquote(p.rsplit("/", 1)[1].split("=", 1)[1]) for p in self._paths(f"{write}/{column}=*")}
+        return _KNOWN_SLICES[write]
+
     def _current(self, spec: TableSpec) -> dict[str, list[str] | None]:
         """The writes that hold the table's present rows, each with those of its slices that still count, or None for all."""
         done = sorted(p.split("/")[-2].removeprefix("write=") for p in self._paths(f"{self.folder(spec)}/write=*/_SUCCESS"))
@@ -107,10 +116,7 @@ class Warehouse:
         done = done[whole[-1]:] if whole else done
         if not spec.partition_by or all("-all-" in w or "-rows-" in w for w in done):
             return dict.fromkeys(done)
-        held = defaultdict(set)
-        for path in self._paths(f"{self.folder(spec)}/write=*/{spec.partition_by[0]}=*"):
-            write, part = path.split("/")[-2:]
-            held[write.removeprefix("write=")].add(unquote(part.split("=", 1)[1]))
+        held = {w: self._slices(f"{self.folder(spec)}/write={w}", spec.partition_by[0]) for w in done}
         latest: dict[str, list[str]] = defaultdict(list)
         for write in done:
             for value in held[write]:
