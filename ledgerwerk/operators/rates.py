@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwerk.schemas import RATE
@@ -65,3 +65,32 @@ class RateCalendar:
                 with_source, F.when(F.col("_rate").isNull(), F.lit("default")).otherwise(F.lit("table")))
         return (joined.withColumn(out, F.coalesce(F.col("_rate"), F.lit(DEFAULT_RATE).cast(RATE)))
                 .drop("_rc", "_rd", "_rate"))
+
+
+def rate_changes(rates: DataFrame) -> DataFrame:
+    """(currency_rk, day, rate) for every day on which the rate in force may change; null where none applies from then on."""
+    usable = rates.where(F.col("reduced_cource").isNotNull())
+    days = usable.select("currency_rk", F.explode(F.array(
+        "data_actual_date", F.date_add("data_actual_end_date", 1))).alias("day")).where("day IS NOT NULL").distinct()
+    in_force = (F.col("data_actual_date") <= F.col("day")) & (F.coalesce("data_actual_end_date", "day") >= F.col("day"))
+    rate = F.when(in_force, F.struct("data_actual_date", F.col("reduced_cource").cast(RATE).alias("rate")))
+    return days.join(usable, "currency_rk").groupBy("currency_rk", "day").agg(F.max(rate)["rate"].alias("rate"))
+
+
+def as_of(facts: DataFrame, changes: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """`facts` with the `value` that `changes` (key, at, value) last gave for their key, null before the first.
+
+    Both are sorted together in pieces of a month, so that a busy key is shared among tasks; what held at the end of
+    the earlier pieces is carried into each.
+    """
+    row = F.struct(*facts.columns)
+    both = facts.select(key, at, row.alias("fact"), F.lit(None).cast(changes.select(F.struct(value)).schema[0].dataType).alias("change"))
+    both = both.unionByName(changes.select(key, at, F.struct(value).alias("change")), allowMissingColumns=True).withColumn(
+        "piece", F.trunc(at, "month"))
+    within = Window.partitionBy(key, "piece").orderBy(at, F.col("fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = both.groupBy(key, "piece").agg(F.max_by("change", F.when(F.col("change").isNotNull(), F.col(at))).alias("end"))
+    earlier = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(F.col(key).alias("_key"), F.col("piece").alias("_piece"), F.last("end", True).over(earlier).alias("carried"))
+    found = both.withColumn("latest", F.last("change", True).over(within)).where("fact IS NOT NULL")
+    joined = found.join(carried, F.col(key).eqNullSafe(F.col("_key")) & (F.col("piece") == F.col("_piece")), "left")
+    return joined.select("fact.*", F.coalesce("latest", "carried")[value].alias(value))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from ledgerwerk.operators import quality as ops
 from ledgerwerk.operators.loops import circular_transfers as transfer_loops
 from ledgerwerk.operators.profile import declared_types
-from ledgerwerk.operators.rates import RateCalendar
+from ledgerwerk.operators.rates import DEFAULT_RATE, RateCalendar, as_of, rate_changes
 from ledgerwerk.operators.report import account_ledger_map as ledger_map
-from ledgerwerk.operators.turnover import daily_leg_sums as leg_sums
+from ledgerwerk.operators.turnover import daily_leg_sums as leg_sums, posting_legs
 from ledgerwerk.operators.versions import attach_segment_value, segments
 from ledgerwerk.functions.money import valid_on
 from ledgerwerk.plans.marts import RATE_SQL
-from ledgerwerk.schemas import DETAIL_TABLES, ETL_LOGS
+from ledgerwerk.schemas import DETAIL_TABLES, ETL_LOGS, RATE
 from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Warehouse
 
@@ -150,6 +150,15 @@ def posting_rub_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.withColumn("imbalance_rub", exact.cast("decimal(38,8)"))
 
 
+def rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting leg with the rouble rate of its account's currency, found from the days on which rates change."""
+    d = DetailLayer(spark, data_dir)
+    legs = attach_segment_value(posting_legs(d.postings), "account_rk", "on_date", segments(d.accounts, "currency_rk"), "currency_rk",
+                                "currency_rk")
+    changes = rate_changes(d.rates).withColumnRenamed("day", "on_date")
+    return as_of(legs, changes, "currency_rk", "on_date", "rate").withColumn("rate", F.coalesce("rate", F.lit(DEFAULT_RATE).cast(RATE)))
+
+
 def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts round which money went within seven days, by the rouble value of each posting's debit leg."""
     Warehouse.for_data(spark, data_dir)

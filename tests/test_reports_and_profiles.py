@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerwerk.operators.audit import hourly_peaks, overlapping_runs, runs_by_hour
 from ledgerwerk.operators.loops import circular_transfers
 from ledgerwerk.operators.profile import declared_types
+from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.versions import merge_versions
 from ledgerwerk.plans import audit, checks, marts, statements
 from ledgerwerk.schemas import ASSET, MD_CURRENCY_D, REPORT_MEASURES
@@ -75,6 +76,17 @@ def test_corrections_turn_stored_balances_into_full_ones(spark):
     assert not ends & {(r.account_rk, r.from_date, r.correction, r.correction_rub) for r in rows}
 
 
+def test_rates_as_of_equal_the_daily_calendar(spark):
+    folder = data_dir("sf0.001")
+    got = checks.rate_as_of(spark, folder)
+    calendar = RateCalendar(spark.read.parquet(f"{folder}/md_exchange_rate_d.parquet"))
+    columns = ["on_date", "account_rk", "currency_rk", "credit", "debit"]
+    want = calendar.attach(got.select(*columns), "currency_rk", "on_date")
+    assert Counter(got.select(*columns, "rate").collect()) == Counter(want.select(*columns, "rate").collect())
+    assert got.count() == 2 * spark.read.parquet(f"{folder}/ft_posting_f.parquet").count()
+    assert got.select("rate").distinct().count() > 50
+
+
 def test_money_that_goes_in_circles(spark):
     folder = data_dir("sf0.001")
     assert_same_rows(checks.circular_transfers(spark, folder), folder, checks.CIRCULAR_TRANSFERS_SQL)
