@@ -1,7 +1,7 @@
 """Replace personal numbers, addresses and dates by pseudonyms of the same format.
 
-Each value found is checked (card numbers by their check digit, IP addresses by their ranges, dates by
-the calendar) and then permuted by a keyed Feistel network within its format: digits stay digits, letters
+Each value found is checked (card and bank account numbers by their check digits, social-security numbers and
+IP addresses by their ranges, phone numbers by their length, dates by the calendar) and then permuted by a keyed Feistel network within its format: digits stay digits, letters
 stay letters, and punctuation stays in place.  The permutation depends on the key alone, so a value gets one
 pseudonym in all documents, and two values never share one.  Everything runs as built-in functions.
 """
@@ -9,6 +9,7 @@ pseudonym in all documents, and two values never share one.  Everything runs as
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,12 @@ from ledgerwerk.llm.store import table
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+#: Ten digits between spaces, which are a phone number only if area and exchange begin with 2 to 9.
+SPACED_PHONE = r"[2-9]\d\d [2-9]\d\d \d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
+#: International bank account numbers, unbroken or in groups of four; each group after the bank's code holds a digit.
+ACCOUNT = (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}"
+           r"(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)")
 IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}"
 #: Numbers side by side, 13 digits or more in all, up to the next date, social-security or phone number.
@@ -29,9 +35,17 @@ CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r
 #: Any other grouping, looked for only where numbers begin, since one in ten sequences has a valid check digit.
 OTHER_CARD = r"\d(?:[ -]?\d){12,18}"
 #: What can be personal, tried in this order at each place; none may touch another letter or digit.
-ANY = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{IP}|{SOCIAL}|{PHONE}|{NUMBERS})(?!\w|[.-]\d)"
-#: Days from 1900-01-01 within which dates are permuted: 256 * 288.
-DATE_LEFT, DATE_RIGHT = 256, 288
+ANY = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{IP}|{SOCIAL}|{PHONE}|{ACCOUNT}|{NUMBERS}|{SPACED_PHONE})(?!\w|[.-]\d)"
+#: Dates are permuted within these months from 1900-01 on: days 1 to 12 among themselves, and later days likewise.
+DATE_MONTHS = 2430
+EARLY_DAYS, LATE_DAYS = (162, 180), (200, 224)
+#: Social-security numbers: areas 001 to 999 but for 666, with groups 01 to 99, and serials 0001 to 9999.
+SOCIAL_NUMBERS = (998 * 99, 9999)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of `value`: a lambda's argument is computed once, an outer expression anew for every use."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _noise(key: str, turn: Column, value: Column) -> Column:
@@ -144,12 +158,8 @@ def _cards(value: Column, key: str) -> Column:
     def after(text: Column, skip: Column, n: Column) -> Column:
         return F.struct(text.alias("text"), skip.alias("skip"), n.alias("n"))
 
-    def once(value: Column, use) -> Column:
-        """`use` of `value`: a lambda's argument is computed once, an outer expression anew for every element."""
-        return F.get(F.transform(F.array(value), use), F.lit(0))
-
     groups = F.regexp_extract_all(value, F.lit(r"[ -]?\d+"), F.lit(0))
-    return once(F.transform(once(groups, ahead), card), replaced)
+    return _once(F.transform(_once(groups, ahead), card), replaced)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -160,26 +170,97 @@ def _ip(value: Column, key: str) -> Column:
                for h in (left, right) for high in (True, False))))
 
 
-def _date(value: Column, key: str) -> Column:
+def _permute_day(day: Column, key: str) -> Column:
+    """A keyed permutation of dates that keeps days 1 to 12 apart from later ones; null outside `DATE_MONTHS`.
+
+    A date that only reads as day before month thus never turns into one that also reads the other way.
+    """
     first = F.lit("1900-01-01").cast("date")
-    found = []
-    for layout in ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), first)
-        left, right = _permute_pair(F.floor(day / DATE_RIGHT), day % DATE_RIGHT, (DATE_LEFT, DATE_RIGHT), key + "date")
-        found.append(F.when(day.between(0, DATE_LEFT * DATE_RIGHT - 1), F.date_format(
-            F.date_add(first, (left * DATE_RIGHT + right).cast("int")), layout)))
-    return F.coalesce(*found)
+
+    def late_before(month: Column) -> Column:
+        """How many days after a 12th lie before `month`."""
+        return F.datediff(F.add_months(first, month), first) - 12 * month
+
+    def from_pair(number: Column, sizes: tuple[int, int], name: str) -> Column:
+        left, right = _permute_pair(F.floor(number / sizes[1]), number % sizes[1], sizes, key + name)
+        return (left * sizes[1] + right).cast("int")
+
+    def late(number: Column) -> Column:
+        guess = F.floor(number * 12 / (365.2425 - 144)).cast("int")
+        month = F.greatest(*(F.when(late_before(guess + i) <= number, guess + i) for i in (-1, 0, 1)))
+        return F.date_add(first, number + 12 * (month + 1))
+
+    def early(number: Column) -> Column:
+        return F.date_add(F.add_months(first, F.floor(number / 12).cast("int")), number % 12)
+
+    month = (F.year(day) - 1900) * 12 + F.month(day) - 1
+    return F.when(month.between(0, DATE_MONTHS - 1), F.when(
+        F.day(day) <= 12, _once(from_pair(month * 12 + F.day(day) - 1, EARLY_DAYS, "early"), early)).otherwise(
+        _once(from_pair(late_before(month) + F.day(day) - 13, LATE_DAYS, "late"), late)))
+
+
+def _date(value: Column, key: str) -> Column:
+    """Slashes stand between month and day, or between day and month where only that is a date."""
+    layouts = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+    read = F.array(*(F.try_to_timestamp(value, F.lit(layout)).cast("date") for layout in layouts))
+
+    def written(days: Column) -> Column:
+        return _once(_permute_day(F.get(F.array_compact(days), F.lit(0)), key + "date"), lambda new: F.coalesce(
+            *(F.when(F.get(days, F.lit(i)).isNotNull(), F.date_format(new, x)) for i, x in enumerate(layouts))))
+
+    return _once(read, written)
+
+
+def _social(value: Column, key: str) -> Column:
+    area, group, serial = (F.substring(value, at, n).cast("int") for at, n in ((1, 3), (5, 2), (8, 4)))
+    place = area - F.when(area > 666, 2).otherwise(1)
+
+    def written(pair: Column) -> Column:
+        left, right = pair.getField("l"), pair.getField("r")
+        new = F.floor(left / 99) + 1
+        return F.format_string("%03d-%02d-%04d", new + F.when(new >= 666, 1).otherwise(0), left % 99 + 1, right + 1)
+
+    left, right = _permute_pair(place * 99 + group - 1, serial - 1, SOCIAL_NUMBERS, key + "social")
+    return F.when((area > 0) & (area != 666) & (group > 0) & (serial > 0),
+                  _once(F.struct(left.alias("l"), right.alias("r")), written))
+
+
+def _remainder(account: Column) -> Column:
+    """Remainder by 97 of digits and letters, a letter standing for 10 to 35."""
+    def step(rest: Column, letter: Column) -> Column:
+        return F.when(letter.between("0", "9"), rest * 10 + F.ascii(letter) - 48).otherwise(
+            rest * 100 + F.ascii(letter) - 55) % 97
+
+    return F.aggregate(F.regexp_extract_all(account, F.lit("."), F.lit(0)), F.lit(0), step)
+
+
+def _account(value: Column, key: str) -> Column:
+    """A valid account number of the same country, its letters and digits in the same places."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, inner = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+
+    def written(new: Column) -> Column:
+        check = F.format_string("%02d", 98 - _remainder(F.concat(new, country, F.lit("00"))))
+        whole = F.concat(country, check, new)
+        return F.when(value.contains(" "), F.regexp_replace(whole, "(.{4})(?=.)", "$1 ")).otherwise(whole)
+
+    return F.when(_remainder(F.concat(inner, F.substring(plain, 1, 4))) == 1,
+                  _once(permute(inner, key + "account"), written))
 
 
 def _phone(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
-    return F.concat(country, _fill(rest, permute(_digits(rest), key + "phone")))
+    return F.when(F.length(_digits(value)).between(7, 15),
+                  F.concat(country, _fill(rest, permute(_digits(rest), key + "phone"))))
 
 
 def _email(value: Column, key: str) -> Column:
-    name = F.substring_index(value, "@", 1)
-    return F.concat(permute(name, key + "email"), F.substring(value, F.length(name) + 1, F.length(value)))
+    """Only the last part of the domain stays; addresses of one domain share their new one."""
+    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    top = F.substring_index(domain, ".", -1)
+    return F.concat(permute(name, key + "email"), F.lit("@"), permute(
+        F.substring(domain, F.lit(1), F.length(domain) - F.length(top)), key + "domain"), top)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -190,8 +271,9 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), one(_email(value, key)))
             .when(value.rlike(f"^(?:{DATE})$"), one(_date(value, key)))
             .when(value.rlike(f"^{IP}$"), one(_ip(value, key)))
-            .when(value.rlike(f"^{SOCIAL}$"), one(_fill(value, permute(_digits(value), key + "social"))))
-            .when(value.rlike(f"^(?:{PHONE})$"), one(_phone(value, key)))
+            .when(value.rlike(f"^{SOCIAL}$"), one(_social(value, key)))
+            .when(value.rlike(f"^(?:{PHONE}|{SPACED_PHONE})$"), one(_phone(value, key)))
+            .when(value.rlike("^[A-Z]"), one(_account(value, key)))
             .otherwise(_cards(value, key)))
 
 

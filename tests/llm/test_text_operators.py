@@ -231,3 +231,36 @@ def test_cards_beside_other_numbers(spark):
     assert got[5].text.endswith(" 1234") and amex not in got[5].text
     assert got[6].text.startswith(f"{split} {new} ") and "5500-0000" not in got[6].text
     assert got[7].text.startswith(split) and got[8].text.startswith(new) and got[9].text.endswith(new)
+
+
+def test_dates_stay_apart_in_every_layout(spark):
+    days = [dt.date(2000, 1, 1) + dt.timedelta(i) for i in range(1461)] + [dt.date(1900, 1, 1), dt.date(2102, 6, 30)]
+    texts = [d.strftime(layout) for layout in ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y") for d in days]
+    got = [r.text for r in pseudonyms.pseudonymised(frame(spark, texts), "key").orderBy("doc_id").collect()]
+
+    def read(text):
+        month, day, year = map(int, text.split("/"))
+        return dt.date(year, month, day) if month <= 12 else dt.date(year, day, month)
+
+    iso, slashes = [dt.date.fromisoformat(t) for t in got[:len(days)]], got[len(days):]
+    assert len(set(iso)) == len(days) and sum(a == b for a, b in zip(iso, days)) < 5
+    new = dict(zip(days, iso))
+    assert [read(t) for t in slashes] == [new[read(t)] for t in texts[len(days):]]
+
+
+def test_numbers_are_checked_before_they_are_replaced(spark):
+    # All values are made up; the account numbers are the usual examples of their format.
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606"]
+    valid = [*accounts, "123-45-6789", "212 555 0100", "bo@mail.example.com", "al@mail.example.com"]
+    other = ["000-00-0000", "666-12-3456", "123-00-4567", "112 555 0100", "GB83 WEST 1234 5698 7654 32", "31/02/2001"]
+    texts = [f"to {v} OR so" for v in valid + other]
+    got = [r.text[3:-6] for r in pseudonyms.pseudonymised(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    assert got[len(valid):] == other and not set(got) & set(valid)
+    for old, new in zip(accounts, got):
+        assert re.sub("[A-Z]", "A", re.sub(r"\d", "9", old)) == re.sub("[A-Z]", "A", re.sub(r"\d", "9", new))
+        plain = new.replace(" ", "")
+        assert new[:2] == old[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert re.fullmatch(r"(?!000|666)\d{3}-(?!00)\d\d-(?!0000)\d{4}", got[3])
+    assert re.fullmatch(r"\d{3} \d{3} \d{4}", got[4])
+    domains = {t.split("@")[1] for t in got[5:7]}
+    assert len(domains) == 1 and domains.pop().endswith(".com") and "example" not in got[5]
