@@ -29,7 +29,17 @@ TEMPLATES = {
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache-2",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "licensed under cc by 4 0": "cc-by",
+    "creative commons attribution 4 0 international license": "cc-by",
+    "licensed under cc by sa 4 0": "cc-by-sa",
+    "creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "cc0 1 0 universal public domain dedication": "cc0",
+    "licensed under the gnu general public license version 2": "gpl-2",
     "licensed under the gnu general public license version 3": "gpl-3",
+    "licensed under the gnu lesser general public license": "lgpl",
+    "this source code form is subject to the terms of the mozilla public license": "mpl-2",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "all rights reserved": "all-rights-reserved",
 }
@@ -41,6 +51,19 @@ ESSENTIAL = {
     "licensed under the apache license version 2 0": ("version 2", "license 2", "apache 2", "v2"),
     "licensed under cc by nc 4 0": ("nc", "noncommercial", "non commercial"),
     "creative commons attribution noncommercial 4 0 international license": ("nc", "noncommercial", "non commercial"),
+    "licensed under cc by 4 0": ("cc by 4", "cc by license", "cc by 3", "cc by 2"),
+    "creative commons attribution 4 0 international license": ("attribution 4", "attribution 3", "attribution license",
+                                                               "attribution international"),
+    "licensed under cc by sa 4 0": ("by sa",),
+    "creative commons attribution sharealike 4 0 international license": ("attribution sharealike",
+                                                                          "attribution share alike"),
+    "cc0 1 0 universal public domain dedication": ("cc0",),
+    "licensed under the gnu general public license version 2": ("version 2", "license 2", "license v2", "gpl 2", "gpl v2",
+                                                                "gplv2"),
+    "licensed under the gnu lesser general public license": ("lesser general", "lgpl"),
+    "this source code form is subject to the terms of the mozilla public license": ("mozilla public",),
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": ("with or without fee", "without fee is hereby"),
     "licensed under the gnu general public license version 3": ("version 3", "license 3", "license v3", "gpl 3", "gpl v3",
                                                                 "gplv3"),
     "all rights reserved": ("all rights",),
@@ -59,6 +82,16 @@ def blocks(words: list[bytes], overlap: int = BLOCK_WORDS // 2) -> Iterator[list
         yield words[start:start + 2 * overlap]
 
 
+def starts(joined: bytes, phrase: bytes) -> list[int]:
+    """Word numbers at which `phrase` starts in `joined`, where one space stands before and after every word."""
+    found, word, last, at = [], 0, 0, joined.find(phrase)
+    while at >= 0:
+        word, last = word + joined.count(b" ", last, at), at
+        found.append(word)
+        at = joined.find(phrase, at + 1)
+    return found
+
+
 class TemplateIndex:
     """Templates as word sets in one global order, with their prefixes indexed."""
 
@@ -134,11 +167,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
             if not watched.isdisjoint(words):
                 joined = b" " + b" ".join(words) + b" "
                 for phrase, label in wanted:
-                    at = joined.find(phrase)
-                    while at >= 0:
-                        places.append(joined.count(b" ", 0, at))
+                    before = starts(joined, phrase)
+                    places += before
+                    if before:
                         base.add(label)
-                        at = joined.find(phrase, at + 1)
                 for block in blocks(words, overlap):
                     for label, share in index.matches(block):
                         more.add(label)
