@@ -224,7 +224,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 yield doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())
                 start += len(ids)
 
-    spread = files.select("file", "start").repartition("file")
+    # The number is given, since the rows are so small that adaptive execution would join all partitions into one.
+    spread = files.select("file", "start").repartition(max(files.count(), 1))
     return spread.mapInArrow(lambda b: batched(read(b), _DIGEST),
                              "doc_id long, start long, n_tokens long, ids_crc32 long")
 

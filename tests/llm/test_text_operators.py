@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwerk.llm import leaks, licenses, mixing, passages, pseudonyms, token_files, toxicity, word_pieces
 from ledgerwerk.llm.elias_fano import EliasFano
@@ -76,9 +77,9 @@ def test_wrapped_license_notices(spark):
 
 
 def test_license_templates_need_the_words_that_name_them(spark):
-    labels = {"Creative Commons Attribution 4.0 International License": "", "licensed under CC BY 4.0": "",
+    labels = {"Creative Commons Attribution 4.0 International License": "cc-by", "licensed under CC BY 4.0": "cc-by",
               "released under the Apache License": "", "Licensed under the Apache License, Version 1.0": "",
-              "licensed under the GNU General Public License version 2": "", "Some rights reserved by all of us": "",
+              "licensed under the GNU General Public License version 2": "gpl-2", "Some rights reserved by all of us": "",
               "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
               "released with the MIT license": "mit", "licensed by the GNU General Public License, version 3": "gpl-3",
               "licensed with the Apache License, Version 2.0": "apache-2"}
@@ -86,6 +87,34 @@ def test_license_templates_need_the_words_that_name_them(spark):
     assert {text: got[i] for i, text in enumerate(labels)} == labels
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    cases = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+             "Licensed under CC BY-NC 4.0.": "cc-by-nc", "CC0 1.0 Universal, Public Domain Dedication": "cc0",
+             "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+             "licensed under the GNU General Public License, version 2": "gpl-2",
+             "licensed under the GNU General Public License, version 3": "gpl-3",
+             "licensed under the GNU Lesser General Public License": "lgpl",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted": "isc",
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2"}
+    got = licenses.find_licenses(frame(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(cases.values())
+
+
+def test_phrase_places_match_plain_search(spark):
+    rng = random.Random(9)
+    phrases = {"a b a": "x", "b": "y", "c c": "z"}
+    texts = [" ".join(rng.choice("abc") for _ in range(n)) for n in (1, 5, 60, 700)] + ["a b a " * 80_000]
+    got = licenses.find_licenses(frame(spark, texts), phrases, {"q r s": "q"}).orderBy("doc_id").collect()
+    for row, text in zip(got, texts):
+        words = text.split()
+        places = [(i, label) for p, label in phrases.items() for i in range(len(words))
+                  if words[i:i + len(p.split())] == p.split()]
+        at = [i for i, _ in places]
+        assert (row.n_base, row.first_word, row.last_word) == (len(at), min(at, default=None), max(at, default=None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_license_set_join_is_exact():
     rng = random.Random(2)
     words = [w.encode() for w in "a b c d e f g h i j".split()]
@@ -134,7 +163,9 @@ def test_token_files_round_trip(spark, tmp_path):
     texts = ODD_TEXTS + ["It's  two  spaces \n and lines.\nNext,word <|endoftext|> end ", "a" * 3000, "é ñ.\n\nX  ", "end."]
     docs = frame(spark, texts).repartition(3)
     files = token_files.write_token_files(docs, path, f"file://{tmp_path}/ids", ids_per_file=50)
-    got = sorted(token_files.read_token_files(files, f"file://{tmp_path}/ids").collect())
+    back = token_files.read_token_files(files, f"file://{tmp_path}/ids")
+    assert files.count() > 2 and back.select(F.spark_partition_id()).distinct().count() > 1
+    got = sorted(back.collect())
     start = 0
     for doc_id, row in enumerate(got):
         ids = Tokenizer.from_file(path).encode(texts[doc_id] or "", add_special_tokens=False).ids + [0]
