@@ -223,6 +223,12 @@ INCREMENTAL_POSTINGS = TableSpec(
      C("credit_amount", MONEY), C("debet_amount", MONEY), C("file_name", T.StringType())),
     partition_by=("file_name",), comment="postings appended file by file")
 
+VIOLATIONS = TableSpec(
+    "logs", "violations",
+    (C("process_name", T.StringType()), C("found_at", T.TimestampNTZType()), C("rule", T.StringType()),
+     C("violation", T.StringType(), comment="the offending row as JSON")),
+    comment="every row that made a check stop a job")
+
 LOAD_PROGRESS = TableSpec(
     "logs", "load_progress",
     (C("job", T.StringType()), C("item", T.StringType()), C("rows", T.LongType()),

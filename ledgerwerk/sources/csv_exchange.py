@@ -84,8 +84,8 @@ def typed_import(spark: SparkSession, source: str, schema: T.StructType) -> Data
 def typed_cells(cells: DataFrame, schema: T.StructType) -> DataFrame:
     """Cells bound by name and cast to `schema`; raises if any cell fails to parse.
 
-    Validation is one aggregate over all cells; only a few offending values
-    ever reach the Spark driver.
+    Only a few offending cells ever reach the Spark driver; the error's `violations` has
+    every one, with the row it stands in.
     """
     header = cells.columns
     missing = [f.name for f in schema.fields if f.name not in header]
@@ -100,7 +100,9 @@ def typed_cells(cells: DataFrame, schema: T.StructType) -> DataFrame:
                   F.concat(F.lit(f.name + "="), F.col(f"_raw_{i}")))
            for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)]
     if bad:
-        problems = typed.select(F.explode(F.array_compact(F.array(*bad))).alias("cell")).limit(5).collect()
-        if problems:
-            raise LedgerCheckError("cells do not parse for their columns", [p[0] for p in problems])
+        row = F.struct(*[F.col(f"_raw_{i}").alias(f.name) for i, f in enumerate(schema.fields)])
+        problems = typed.select(F.explode(F.array_compact(F.array(*bad))).alias("cell"), row.alias("row"))
+        examples = problems.select("cell").limit(5).collect()
+        if examples:
+            raise LedgerCheckError("cells do not parse for their columns", [e[0] for e in examples], problems)
     return typed.select(*schema.fieldNames())

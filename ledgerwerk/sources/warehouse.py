@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwerk.schemas import ETL_LOGS, TableSpec
+from ledgerwerk.schemas import ETL_LOGS, VIOLATIONS, TableSpec
 from ledgerwerk.session import ensure_checkpoint_dir
 
 
@@ -185,6 +185,17 @@ class Warehouse:
         self.replace_all(spec, self.spark.createDataFrame([], spec.schema))
 
     # -- audit ------------------------------------------------------------------
+    def keep_violations(self, process_name: str, error: BaseException | None) -> int:
+        """Store every row that `error` stopped a job for, once however many jobs it passes; returns rows stored."""
+        found = getattr(error, "violations", None)
+        if found is None:
+            return 0
+        error.violations = None
+        return self.append(VIOLATIONS, found.select(
+            F.lit(process_name).alias("process_name"), F.lit(dt.datetime.now()).alias("found_at"),
+            F.lit(error.rule).alias("rule"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation")))
+
     def audit(self) -> "AuditLog":
         return AuditLog(self)
 
@@ -220,7 +231,7 @@ class Run:
     """
 
     def __init__(self, warehouse: Warehouse, process_name: str, log_start: bool = False):
-        self.log = warehouse.audit()
+        self.warehouse, self.log = warehouse, warehouse.audit()
         self.process_name = process_name
         self.log_start = log_start
         self.rows: int | None = None
@@ -238,4 +249,5 @@ class Run:
             self.log.record(self.process_name, self.start, end, "COMPLETED", self.rows)
         else:
             self.log.record(self.process_name, self.start, end, "FAILED", self.rows, self.error or str(exc))
+            self.warehouse.keep_violations(self.process_name, exc)
         return False
