@@ -109,6 +109,42 @@ def test_nearest_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_packed_codes_bound_distances():
+    rng = np.random.default_rng(5)
+    dimensions, turn = 70, neighbours.rotation(70)
+    vectors, queries = rng.standard_normal((400, dimensions)), rng.standard_normal((30, dimensions))
+    turned, length = vectors @ turn, np.linalg.norm(vectors, axis=1)
+    codes = [c.tobytes() for c in np.packbits(turned > 0, axis=1, bitorder="little")]
+    fit = np.abs(turned).sum(axis=1) / length / np.sqrt(dimensions)
+    least, most = neighbours.PackedVectors(codes, length, fit, dimensions).bounds(queries @ turn)
+    exact = ((queries[:, None] - vectors) ** 2).sum(axis=2)
+    assert ((least <= exact) & (exact <= most)).mean() > 0.99
+    assert np.corrcoef(((least + most) / 2).ravel(), exact.ravel())[0, 1] > 0.8
+
+
+def test_nearest_in_clusters_blocks_and_shares(spark, monkeypatch):
+    """A third of all vectors are equal, groups are cut into many parts, and some ids repeat."""
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 800)
+    monkeypatch.setattr(neighbours, "SHARE_VALUES", 80)
+    rng = np.random.default_rng(4)
+    vectors = 20 * rng.standard_normal((12, 8))[rng.integers(0, 12, 1500)] + rng.standard_normal((1500, 8))
+    vectors[::3] = vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[30].tolist()), (None, vectors[1].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id % 50 = 0")).toPandas().sort_values(["query_id", "rank"])
+    ids, every = np.array([*range(1500), 7]), np.vstack([vectors, vectors[30]])
+    found = 0
+    for query in range(0, 1500, 50):
+        distance = np.where(ids == query, np.inf, np.sqrt(((every - vectors[query]) ** 2).sum(axis=1)))
+        want = np.lexsort((ids, distance))[:10]
+        mine = got[got.query_id == query]
+        assert len(mine) == 10
+        found += len(set(ids[want]) & set(mine.vec_id))
+        if query % 3 == 0:
+            assert mine.vec_id.tolist() == ids[want].tolist()
+    assert found >= 0.9 * 300
+
+
 def test_a_line_in_many_unrelated_texts_forms_no_region(spark, monkeypatch):
     """Texts that only have a line in common are never compared, and the links between others are found."""
     rng, compared = random.Random(8), []
