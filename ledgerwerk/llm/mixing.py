@@ -60,11 +60,13 @@ def find_exponent(sources: DataFrame, max_repeats: float = MAX_REPEATS, max_entr
 
 
 def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy: float | None = None,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, budget: int | None = None) -> DataFrame:
     """One row for each time a document is read: doc_id, source, epoch, block, position and weight.
 
     `weight` is the source's share of the mix and `position` (0 to 1) orders the rows so that all sources run
-    out together.  The budget is the smallest that reads every source whole, so no document is lost.
+    out together.  Without a `budget` of tokens, the mix is the smallest that reads every source whole, so no
+    document is lost.  With one, each source gets its weight's share of it: a smaller budget leaves out blocks of
+    sources, a larger one repeats them.
     A null source is a source of its own, one without words is read once, and each ends at a whole block.
     """
     counted = stored(token_counts(docs), "token-counts")
@@ -74,9 +76,11 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
                          F.sum(F.pow(F.greatest("tokens", F.lit(1)), F.lit(exponent))).alias("all")).first()
     largest = max(totals.largest or 1, 1)
     size = F.greatest("tokens", F.lit(1)).cast("double")
+    # How often the largest source is read.
+    scale = 1.0 if budget is None else budget * largest ** (exponent - 1) / (totals["all"] or 1)
     plan = sources.select(
         F.col("source").alias("mixed"), F.pow(size, F.lit(exponent)).alias("share"),
-        F.when(F.col("tokens") > 0, F.pow(size / largest, F.lit(exponent - 1))).otherwise(1.0).alias("epochs"),
+        F.when(F.col("tokens") > 0, F.pow(size / largest, F.lit(exponent - 1)) * scale).otherwise(1.0).alias("epochs"),
         F.greatest(F.ceil(size / BLOCK_TOKENS), F.lit(LEAST_BLOCKS)).alias("blocks")).select(
         "mixed", (F.col("share") / totals["all"]).alias("weight"), "epochs", "blocks")
     dealt = counted.join(plan, F.col("source").eqNullSafe(F.col("mixed"))).withColumn(
@@ -87,7 +91,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
     before = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     whole = F.greatest(F.sum("tokens").over(Window.partitionBy("mixed", "epoch")), F.lit(1))
     read = passes.withColumn("at", F.col("epoch") + before / whole).where(
-        (F.col("epoch") == 0) | (F.col("at") < F.col("epochs") - 1e-9)).select(
+        (F.col("epoch") == 0) & (F.col("epochs") >= 1) | (F.col("at") < F.col("epochs") - 1e-9)).select(
         "mixed", F.col("block").alias("dealt"), "epoch", (F.col("at") / F.col("epochs")).alias("position"))
     return dealt.drop("mixed").join(read, F.col("source").eqNullSafe(F.col("mixed")) & (F.col("block") == F.col("dealt"))
                                     ).select("doc_id", "source", "epoch", "block", "position", "weight")
