@@ -4,6 +4,8 @@ Short windows are checked first, and only where one is repeated is a window of t
 length checked, up to the length asked for.  At each level below the last, one window stands for
 its neighbourhood: every long window contains the short window with the smallest hash among
 those inside it, so equal long windows agree on it, and a tenth of the windows need checking.
+Windows that are repeated at full length are checked once more by independent hashes, since in a very
+large corpus some different windows share one 64-bit hash.
 """
 
 from __future__ import annotations
@@ -53,12 +55,12 @@ _PACK_TYPES = ("pack string, n_hashes long, hashes binary, sizes array<long>, do
                "texts array<binary>, starts array<binary>, runs array<binary>, n_words array<long>, digests array<string>")
 
 
-def _candidates(source: DataFrame, length: int, window: int, first: bool) -> DataFrame:
+def _candidates(source: DataFrame, length: int, window: int, seed: int, first: bool, last: bool) -> DataFrame:
     """Packs of the hashes to check for the still possible window starts of `source` (doc_id, text[, starts])."""
-    last, columns = length == window, source.columns
+    columns = source.columns
 
     def look(batches):
-        hash_of = WordHashes()
+        hash_of = WordHashes(seed)
         for doc_id, text, *known in rows(batches, *columns):
             words = (text or b"").split()
             starts = (np.arange(max(len(words) - window + 1, 0)) if first
@@ -66,7 +68,7 @@ def _candidates(source: DataFrame, length: int, window: int, first: bool) -> Dat
             found, runs = (anchors(hash_of.of(words), starts, length, window) if len(starts)
                            else (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
             yield found, (doc_id, b" ".join(words) if last else None,
-                          None if first and not last else starts.astype(np.uint32).tobytes(), runs.astype(np.uint32).tobytes(),
+                          None if first else starts.astype(np.uint32).tobytes(), runs.astype(np.uint32).tobytes(),
                           len(words), hashlib.sha256(b" ".join(words)).hexdigest() if first else None)
 
     return stored(source.mapInArrow(lambda b: batched(packed(look(b)), _PACKS, 1), _PACK_TYPES), "passage-windows")
@@ -112,12 +114,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Words stand between ASCII white space; null and short texts lose nothing.  doc_id must be unique.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    source, lengths = texts, doubling_lengths(window)
-    every = None
-    for length in lengths:
-        packs = _candidates(source, length, window, first=every is None)
+    source, every = texts, None
+    for length, seed in [*((n, 0) for n in doubling_lengths(window)), (window, 1)]:
+        packs = _candidates(source, length, window, seed, first=every is None, last=seed == 1)
         every = packs if every is None else every
-        if length != window:
+        if seed == 0:
             source = texts.join(_alive(packs), "doc_id")
 
     def cut(batches):

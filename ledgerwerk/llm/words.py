@@ -13,12 +13,16 @@ WORD_TABLE_LIMIT = 1_000_000
 
 
 class WordHashes(dict):
-    """64-bit hashes of byte strings, computed once per distinct word."""
+    """64-bit hashes of byte strings, computed once per distinct word.  Other seeds give independent hashes."""
+
+    def __init__(self, seed: int = 0):
+        super().__init__()
+        self.seed = seed
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= WORD_TABLE_LIMIT:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = xxhash.xxh3_64_intdigest(word, self.seed)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

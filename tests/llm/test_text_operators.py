@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import random
 import re
@@ -44,6 +45,7 @@ def test_passages_match_brute_force(spark):
         gone = {i + k for i in range(len(w) - window + 1) if seen[tuple(w[i:i + window])] > 1 for k in range(window)}
         kept = " ".join(x for i, x in enumerate(w) if i not in gone)
         assert (got[doc_id].n_words, got[doc_id].n_removed) == (len(w), len(gone))
+        assert got[doc_id].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
         assert got[doc_id].kept is None or bytes(got[doc_id].kept).decode() == kept
 
 
@@ -221,6 +223,12 @@ def test_mix_reads_everything_within_limits(spark):
     read = Counter(r.source for r in got)
     assert read["small"] == pytest.approx(1.5 * 200, rel=0.15) and 300 < read[None] < 450
     assert all(0 <= r.position < 1 for r in got)
+    for budget in (20_000, 200_000):
+        mixed = mixing.mix_sources(docs, max_repeats=1.5, budget=budget).collect()
+        assert 20 * sum(r.source != "silent" for r in mixed) == pytest.approx(budget, rel=0.1)
+        weights = {r.source: r.weight for r in mixed}
+        read = Counter(r.source for r in mixed)
+        assert all(20 * read[s] == pytest.approx(w * budget, rel=0.25) for s, w in weights.items() if s != "silent")
     sources = spark.createDataFrame([("a", 1000), ("b", 10)], "source string, tokens long")
     assert mixing.find_exponent(sources, 10) == pytest.approx(0.5, abs=1e-4)
     assert mixing.find_exponent(sources.limit(0)) == 1
