@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwerk.operators import quality as ops
@@ -128,24 +128,34 @@ def daily_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("currency_rk", "on_date", "rate", "source")
 
 
+def rated_postings(d: DetailLayer) -> DataFrame:
+    """Every posting with `credit` and `debet`: currency, rate and ledger of each leg's account on that day.
+
+    They are looked up once for each account and day.  Postings meet them by account and day as well, which
+    spreads a busy account over its days.  A value on which valid versions of an account differ is null.
+    """
+    numbered = d.accounts.withColumn("ledger", F.substring("account_number", 1, 5))
+    days = posting_legs(d.postings).select("account_rk", "on_date").distinct()
+    for value in ("currency_rk", "ledger"):
+        days = attach_segment_value(days, "account_rk", "on_date", segments(numbered, value), value, value)
+    days = RateCalendar(d.rates).attach(days, "currency_rk", "on_date").select(
+        F.col("account_rk").alias("_rk"), F.col("on_date").alias("_day"), F.struct("currency_rk", "rate", "ledger").alias("_leg"))
+    p = d.postings.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
+    for leg in ("credit", "debet"):
+        same = (F.col(f"{leg}_account_rk") == F.col("_rk")) & (F.col("oper_date") == F.col("_day"))
+        p = p.join(days, same, "left").withColumnRenamed("_leg", leg).drop("_rk", "_day")
+    return p
+
+
+def _rub(leg: str) -> Column:
+    product = F.round(F.col(f"{leg}_amount").cast("decimal(23,8)") * F.col(leg)["rate"], 8)
+    return F.when(F.col(leg)["currency_rk"].isNotNull(), product).cast("decimal(38,8)").alias(f"{leg}_amount_rub")
+
+
 def posting_rub_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with both legs in roubles at the day's rate of each leg's account currency."""
-    d = DetailLayer(spark, data_dir)
-    segs = segments(d.accounts, "currency_rk")
-    cal = RateCalendar(d.rates)
-    p = d.postings.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
-    p = attach_segment_value(p, "credit_account_rk", "oper_date", segs, "currency_rk", "_ccur")
-    p = attach_segment_value(p, "debet_account_rk", "oper_date", segs, "currency_rk", "_dcur")
-    p = cal.attach(p, "_ccur", "oper_date", out="_crate")
-    p = cal.attach(p, "_dcur", "oper_date", out="_drate")
-
-    def rub(amount: str, cur: str, rate: str):
-        return F.when(F.col(cur).isNotNull(),
-                      F.round(F.col(amount).cast("decimal(23,8)") * F.col(rate), 8)).cast("decimal(38,8)")
-
-    p = p.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount",
-                 rub("credit_amount", "_ccur", "_crate").alias("credit_amount_rub"),
-                 rub("debet_amount", "_dcur", "_drate").alias("debet_amount_rub"))
+    p = rated_postings(DetailLayer(spark, data_dir)).select(
+        "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount", _rub("credit"), _rub("debet"))
     exact = (F.col("debet_amount_rub").cast("decimal(37,8)") - F.col("credit_amount_rub").cast("decimal(37,8)"))
     return p.withColumn("imbalance_rub", exact.cast("decimal(38,8)"))
 
@@ -172,11 +182,9 @@ def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A leg whose account has no valid version, or versions of several ledgers, counts under a null ledger.
     """
-    numbered = DetailLayer(spark, data_dir).accounts.withColumn("ledger", F.substring("account_number", 1, 5))
-    segs = segments(numbered, "ledger")
-    p = posting_rub_amounts(spark, data_dir)
-    p = attach_segment_value(p, "debet_account_rk", "oper_date", segs, "ledger", "debet_ledger")
-    p = attach_segment_value(p, "credit_account_rk", "oper_date", segs, "ledger", "credit_ledger")
+    p = rated_postings(DetailLayer(spark, data_dir)).select(
+        "oper_date", F.col("debet.ledger").alias("debet_ledger"), F.col("credit.ledger").alias("credit_ledger"),
+        _rub("debet"), _rub("credit"))
     return p.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger").agg(
         F.count(F.lit(1)).alias("postings"),
         *[F.sum(F.col(c).cast("decimal(28,8)")).alias(c) for c in ("debet_amount_rub", "credit_amount_rub")])

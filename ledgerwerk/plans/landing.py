@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,23 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.operators import ingest
+from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import report_period
+from ledgerwerk.operators.turnover import TURNOVER_COLUMNS, account_turnover
 from ledgerwerk.operators.versions import merge_versions
 from ledgerwerk.plans.builder import SEED, MartBuilder
-from ledgerwerk.schemas import (DETAIL_TABLES, FT_BALANCE_F, FT_POSTING_F, INCREMENTAL_POSTINGS, LOAD_PROGRESS,
-                                MD_ACCOUNT_D, MD_CURRENCY_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S, QUARANTINE,
-                                TableSpec)
+from ledgerwerk.schemas import (ACCOUNT_TURNOVER, DETAIL_TABLES, FT_BALANCE_F, FT_POSTING_F, INCREMENTAL_POSTINGS,
+                                LOAD_PROGRESS, MD_ACCOUNT_D, MD_CURRENCY_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S,
+                                QUARANTINE, TableSpec)
 from ledgerwerk.sources.landing import LandingArea, csv_folder_lines
 from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Run, Warehouse
 
 
+APPENDED_TURNOVER = dataclasses.replace(ACCOUNT_TURNOVER, name="dm_account_turnover_appended",
+                                        comment="turnover of the postings appended from landed files")
+
+
 def _area(spark: SparkSession, data_dir: str, parse_once: bool = False) -> LandingArea:
     Warehouse.for_data(spark, data_dir)
     area = LandingArea(DetailLayer(spark, data_dir).landing)
@@ -257,6 +264,29 @@ def incremental_posting_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "credit_amount", "debet_amount")
 
 
+def turnover_after_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily turnover of all postings appended from landed files, after appending the new ones.
+
+    Only the days that new files hold postings of are computed again.  A file counts as done once its days are
+    stored, so a stopped run is made up for by the next.
+    """
+    wh, job, start = Warehouse.for_data(spark, data_dir), "turnover_after_increment", dt.datetime.now()
+    append_posting_files(wh, _area(spark, data_dir, parse_once=True))
+    progress, postings = wh.table(LOAD_PROGRESS), wh.table(INCREMENTAL_POSTINGS)
+    appended, done = ({r[0] for r in progress.where(F.col("job") == j).select("item").collect()}
+                      for j in ("incremental_posting_load", job))
+    new = sorted(appended - done)
+    if new:
+        days = [r[0] for r in postings.where(F.col("file_name").isin(new) & F.col("oper_date").isNotNull())
+                .select("oper_date").distinct().collect()]
+        d = DetailLayer(spark, data_dir)
+        with Run(wh, "TURNOVER_AFTER_INCREMENT") as run:
+            rows = account_turnover(postings, d.accounts, RateCalendar(d.rates), F.col("oper_date").isin(days))
+            run.rows = wh.replace_slices(APPENDED_TURNOVER, rows, days)
+        wh.append(LOAD_PROGRESS, spark.createDataFrame([(job, name, 0, start) for name in new], LOAD_PROGRESS.schema))
+    return wh.table(APPENDED_TURNOVER).select(*TURNOVER_COLUMNS)
+
+
 def close_month_from_folder(spark: SparkSession, data_dir: str, folder: str, report_date: dt.date) -> DataFrame:
     """Load a delivered folder of CSV files and close the month before `report_date` with it.
 
