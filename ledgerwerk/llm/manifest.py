@@ -60,9 +60,9 @@ class GrowingTree:
 
     def _close(self, level: int) -> None:
         run, self.open[level] = self.open[level], []
-        self.last = self.append(hashlib.sha256("".join(n.digest for n in run).encode()).hexdigest(), level + 1)
+        parent = self.append(hashlib.sha256("".join(n.digest for n in run).encode()).hexdigest(), level + 1)
         for node in run:
-            node.parent = self.last
+            node.parent = parent
 
     def finish(self, levels: int | None = None) -> str:
         """Close the open runs and return the root: the only node of its level, or the one `levels` up."""
@@ -71,7 +71,7 @@ class GrowingTree:
             if self.open[level]:
                 self._close(level)
             level += 1
-        return self.last.digest if level else self.open[0][0].digest
+        return self.open[level][0].digest
 
 
 def field(value: Column) -> Column:

@@ -67,6 +67,13 @@ def test_small_trees_in_one_block(spark):
     check(spark, [(3, None, "Only")])
 
 
+def test_trees_whose_last_runs_fill_up_together(spark, monkeypatch):
+    check(spark, [(i, "en" if i < 64 else "de", f"T{i}") for i in range(64 + 57)])
+    monkeypatch.setattr(manifest, "LEVELS", 2)
+    monkeypatch.setattr(manifest, "BLOCK", 64)
+    check(spark, [(i, "en", f"T{i}") for i in range(130)])
+
+
 def test_manifest_of_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert manifest.dataset_manifest(docs, ["doc_id", "text"]).count() == 0
