@@ -149,3 +149,16 @@ def test_overlaps_across_hours(spark):
                    for i, _, a, b in runs}
     peaks = {r.hour: r.peak for r in hourly_peaks(by_hour).collect()}
     assert peaks[start + dt.timedelta(hours=5)] == max(under_way(start + dt.timedelta(hours=5, minutes=m)) for m in range(60))
+
+
+def test_loops_are_found_once_across_periods_and_sizes_of_value(spark):
+    """Each loop counts once, also where its transfers lie in several weeks or its values just within the bounds."""
+    start, rows, expected = dt.date(2018, 1, 1), [], []
+    for i in range(60):
+        a, b, c, first, value = 10 * i, 10 * i + 1, 10 * i + 2, start + dt.timedelta(days=i), 10 * 1.17 ** i
+        value = Decimal(round(value, 2)).quantize(Decimal("0.01"))
+        last = first + dt.timedelta(days=7)
+        rows += [(a, b, first, value), (b, c, last, value * Decimal("0.9")), (c, a, last, value * Decimal("1.1"))]
+        expected.append((a, b, c, 1, first, last))
+    found = circular_transfers(spark.createDataFrame(rows, "source long, target long, day date, value decimal(23,8)"))
+    assert sorted(map(tuple, found.collect())) == expected
