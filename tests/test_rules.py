@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.functions.text import date_status, parse_amount, parse_date, parse_integer
-from ledgerwerk.operators.balances import balance_range, opening_snapshot
+from ledgerwerk.operators.balances import BALANCE_SCHEMA, balance_range, balance_spans, days_by_month, opening_snapshot
 from ledgerwerk.operators.diff import cell_change_log, perturb_cells
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import form_101, report_period
@@ -266,3 +266,19 @@ def test_balance_job_stops_on_accounts_without_opening_balance(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     with pytest.raises(LedgerCheckError):
         marts.account_balance_range(spark, odd)
+
+
+def test_idle_days_cost_no_rows_until_balances_are_laid_out(spark):
+    """A balance is one span from a movement to the next, also across the months that days are later dealt by."""
+    accounts = spark.createDataFrame([(1, "А", D(2017, 1, 1), D(2050, 12, 31))],
+                                     "account_rk long, char_type string, data_actual_date date, data_actual_end_date date")
+    snapshot = spark.createDataFrame([(D(2017, 12, 31), 1, Decimal("10.00"), Decimal("10.00"))], BALANCE_SCHEMA)
+    turnover = spark.createDataFrame([(D(2018, 2, 10), 1, None, None, Decimal("5.00"), Decimal("5.00"))], (
+        "on_date date, account_rk long, credit_amount decimal(23,8), credit_amount_rub decimal(23,8), "
+        "debet_amount decimal(23,8), debet_amount_rub decimal(23,8)"))
+    spans = balance_spans(snapshot, turnover, accounts, D(2017, 12, 31), D(2018, 3, 31))
+    assert sorted((r.on_date, r.until, int(r.balance_out)) for r in spans.collect()) == [
+        (D(2018, 1, 1), D(2018, 2, 9), 10), (D(2018, 2, 10), D(2018, 3, 31), 15)]
+    days = days_by_month(spans).orderBy("on_date").collect()
+    assert [r.on_date for r in days] == [D(2018, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    assert [int(r.balance_out_rub) for r in days] == [10] * 40 + [15] * 50
