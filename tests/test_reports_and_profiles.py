@@ -7,10 +7,12 @@ import random
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerwerk.operators.audit import hourly_peaks, overlapping_runs, runs_by_hour
 from ledgerwerk.operators.loops import circular_transfers
 from ledgerwerk.operators.profile import declared_types
-from ledgerwerk.operators.rates import RateCalendar
+from ledgerwerk.operators.rates import RateCalendar, as_of
 from ledgerwerk.operators.versions import merge_versions
 from ledgerwerk.plans import audit, checks, marts, statements
 from ledgerwerk.schemas import ASSET, MD_CURRENCY_D, REPORT_MEASURES
@@ -87,6 +89,21 @@ def test_rates_as_of_equal_the_daily_calendar(spark):
     assert got.select("rate").distinct().count() > 50
 
 
+def test_facts_of_a_busy_key_stay_in_their_tasks(spark):
+    def d(n):
+        return dt.date(2018, 1, n)
+    changes = spark.createDataFrame([(1, d(3), "a"), (1, d(5), "b"), (1, d(9), None), (2, d(1), "c")], "key int, day date, value string")
+    facts = spark.createDataFrame([(k, d(n), i) for k in (1, 2, 3, None) for n in (2, 3, 4, 5, 8, 9, 10) for i in range(4)],
+                                  "key int, day date, i int").repartition(4, "i", "day")
+    tasks = facts.where("key = 1").select(F.spark_partition_id()).distinct().count()
+    got = as_of(facts, changes, "key", "day", "value")
+    assert got.columns == ["key", "day", "i", "value"] and got.count() == facts.count()
+    assert {(r.day.day, r.value) for r in got.where("key = 1").collect()} == {
+        (2, None), (3, "a"), (4, "a"), (5, "b"), (8, "b"), (9, None), (10, None)}
+    assert {(r.key, r.value) for r in got.where("key IS NULL OR key > 1").collect()} == {(2, "c"), (3, None), (None, None)}
+    assert got.where("key = 1").select(F.spark_partition_id()).distinct().count() == tasks > 1
+
+
 def test_money_that_goes_in_circles(spark):
     folder = data_dir("sf0.001")
     assert_same_rows(checks.circular_transfers(spark, folder), folder, checks.CIRCULAR_TRANSFERS_SQL)
