@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwerk.operators.balances import BALANCE_SCHEMA, days_by_month
 from ledgerwerk.plans import exchange, maintenance, marts
 from ledgerwerk.plans.builder import SEED, SPAN_END, MartBuilder
-from ledgerwerk.schemas import ETL_LOGS
+from ledgerwerk.schemas import ACCOUNT_BALANCE, ETL_LOGS
 from ledgerwerk.sources.landing import split_cells
 from ledgerwerk.sources.warehouse import Warehouse
 from ledgerwerk.streaming.jobs import streaming_day_completeness
@@ -99,3 +102,20 @@ def test_edited_report_numbers_reload(spark, tmp_path):
     before = marts.form_101_report(spark, folder).collect()
     edited = {tuple(exchange.report_edit_and_reload(spark, folder, seed=s).collect()) for s in range(3)}
     assert any(sorted(map(str, e)) != sorted(map(str, before)) for e in edited)
+
+
+def test_balances_take_no_more_digits_than_they_need(spark, tmp_path):
+    """Days with two decimals are stored so, beside an opening day with more, and all read as the declared type."""
+    wh, days = Warehouse(spark, str(tmp_path)), [dt.date(2017, 12, 31), dt.date(2018, 1, 1)]
+    opening = spark.createDataFrame([(days[0], 1, Decimal("7.12345678"), Decimal("7.12"))], BALANCE_SCHEMA)
+    spans = spark.createDataFrame([(days[1], days[1], 1, Decimal("-7.12"), Decimal("999999999999999.99")), (days[1], days[1], 2, None, None)],
+                                  "on_date date, until date, account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    wh.replace_slices(ACCOUNT_BALANCE, opening, [days[0]])
+    wh.replace_slices(ACCOUNT_BALANCE, days_by_month(spans), [days[1]], arranged=True)
+    rows = wh.table(ACCOUNT_BALANCE)
+    assert dict(rows.dtypes)["balance_out"] == "decimal(23,8)"
+    assert sorted(tuple(r) for r in rows.where("balance_out IS NOT NULL").collect()) == [
+        (1, Decimal("-7.12"), Decimal("999999999999999.99"), days[1]), (1, Decimal("7.12345678"), Decimal("7.12"), days[0])]
+    assert rows.where("balance_out = -7.12").count() == 1 and rows.count() == 3
+    stored = {dict(spark.read.parquet(f).dtypes)["balance_out"] for f in rows.inputFiles()}
+    assert stored == {"decimal(23,8)", "decimal(17,2)"}
