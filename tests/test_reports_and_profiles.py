@@ -104,6 +104,11 @@ def test_facts_of_a_busy_key_stay_in_their_tasks(spark):
     assert got.where("key = 1").select(F.spark_partition_id()).distinct().count() == tasks > 1
 
 
+def test_subtotals_read_the_sheet_once_it_is_made(spark):
+    files = marts.form_101_subtotals(spark, data_dir("sf0.001")).inputFiles()
+    assert not [f for f in files if "ft_posting_f" in f or "md_account_d" in f]
+
+
 def test_money_that_goes_in_circles(spark):
     folder = data_dir("sf0.001")
     assert_same_rows(checks.circular_transfers(spark, folder), folder, checks.CIRCULAR_TRANSFERS_SQL)
