@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.functions.text import date_status, parse_amount, parse_date, parse_integer
-from ledgerwerk.operators.balances import BALANCE_SCHEMA, balance_range, balance_spans, days_by_month, opening_snapshot
+from ledgerwerk.operators.balances import ACCOUNTS_PER_TASK, BALANCE_SCHEMA, balance_range, balance_spans, days_by_month, opening_snapshot
 from ledgerwerk.operators.diff import cell_change_log, perturb_cells
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import form_101, report_period
@@ -282,3 +282,13 @@ def test_idle_days_cost_no_rows_until_balances_are_laid_out(spark):
     days = days_by_month(spans).orderBy("on_date").collect()
     assert [r.on_date for r in days] == [D(2018, 1, 1) + dt.timedelta(days=i) for i in range(90)]
     assert [int(r.balance_out_rub) for r in days] == [10] * 40 + [15] * 50
+
+
+def test_tasks_share_a_month_of_many_accounts(spark):
+    """However little space its spans take, a month is laid out by several tasks, and each holds one month."""
+    spans = spark.range(2000).selectExpr("DATE'2018-01-01' AS on_date", "DATE'2018-02-28' AS until", "id AS account_rk",
+                                         "1.00BD AS balance_out", "1.00BD AS balance_out_rub")
+    tasks = days_by_month(spans, 4 * ACCOUNTS_PER_TASK - 1).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("rows"), F.count_distinct(F.month("on_date")).alias("months")).collect()
+    assert len(tasks) == 8 and {t.months for t in tasks} == {1}
+    assert sum(t.rows for t in tasks) == 2000 * 59 and max(t.rows for t in tasks) < 2000 * 59 / 4
