@@ -292,3 +292,21 @@ def test_tasks_share_a_month_of_many_accounts(spark):
         F.count("*").alias("rows"), F.count_distinct(F.month("on_date")).alias("months")).collect()
     assert len(tasks) == 8 and {t.months for t in tasks} == {1}
     assert sum(t.rows for t in tasks) == 2000 * 59 and max(t.rows for t in tasks) < 2000 * 59 / 4
+
+
+def test_turnover_stored_by_day_is_moved_once(spark):
+    """Sums meet every version of their account in the task that stores them, with the rows of a plain join."""
+    money = "CAST({} AS DECIMAL(23,8))"
+    postings = spark.range(600).selectExpr(
+        "date_add(DATE'2018-01-30', CAST(id % 5 AS INT)) AS oper_date", "id % 7 AS credit_account_rk", "id % 11 AS debet_account_rk",
+        money.format("id % 3") + " AS credit_amount", money.format("id % 4") + " AS debet_amount")
+    accounts = spark.createDataFrame([(i % 6, i % 3 or None) for i in range(9)], "account_rk long, currency_rk long")
+    rates = RateCalendar(spark.createDataFrame([(1, D(2018, 1, 1), D(2018, 12, 31), Decimal("2.5"))], (
+        "currency_rk long, data_actual_date date, data_actual_end_date date, reduced_cource decimal(14,8)")))
+    plain = account_turnover(postings, accounts, rates)
+    by_month = account_turnover(postings, accounts, rates, months=[1, 2])
+    assert sorted(map(str, by_month.collect())) == sorted(map(str, plain.collect())) and plain.count() > 0
+    plan = by_month._jdf.queryExecution().sparkPlan().toString() + by_month._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.replace("BroadcastHashJoin", "")
+    months = by_month.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.month("on_date")).alias("n")).collect()
+    assert {r.n for r in months} == {1}
