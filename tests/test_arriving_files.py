@@ -15,7 +15,7 @@ from ledgerwerk.plans import landing
 from ledgerwerk.schemas import ETL_LOGS
 from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Warehouse
-from ledgerwerk.streaming.jobs import streaming_account_turnover, streaming_failure_alerts
+from ledgerwerk.streaming.jobs import CHANGED_DAYS, STREAM_TURNOVER, changes_of, streaming_account_turnover, streaming_failure_alerts
 from ledgerwerk.plans.marts import account_turnover_strict
 from tests.conftest import data_dir, rows_of_spark
 
@@ -51,6 +51,15 @@ def test_streams_take_files_that_arrive_between_runs(spark, tmp_path):
     assert sorted(map(str, again)) == sorted(map(str, rows_of_spark(streaming_account_turnover(spark, folder))))
 
 
+def test_a_first_batch_fills_the_streamed_turnover_directly(spark, tmp_path):
+    """A long history is neither kept as changes nor merged, and its days still count as changed."""
+    folder = folder_of(tmp_path, "ft_posting_f")
+    turnover, wh = streaming_account_turnover(spark, folder), Warehouse.for_data(spark, folder)
+    assert wh._paths(f"{wh.folder(changes_of(STREAM_TURNOVER))}/write=*") == []
+    days = [r.on_date for r in wh.table(CHANGED_DAYS).collect()]
+    assert sorted(days) == sorted(r.on_date for r in turnover.select("on_date").distinct().collect()) != []
+
+
 def test_turnover_follows_appended_files(spark, tmp_path):
     folder = folder_of(tmp_path, "landing_lines")
     first = rows_of_spark(landing.turnover_after_increment(spark, folder))
