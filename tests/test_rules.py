@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.functions.text import date_status, parse_amount, parse_date, parse_integer
-from ledgerwerk.operators.balances import ACCOUNTS_PER_TASK, BALANCE_SCHEMA, balance_range, balance_spans, days_by_month, opening_snapshot
+from ledgerwerk.operators.balances import ACCOUNTS_PER_TASK, BALANCE_SCHEMA, MOVES_PER_TASK, balance_range, balance_spans, days_by_month, opening_snapshot
 from ledgerwerk.operators.diff import cell_change_log, perturb_cells
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import form_101, report_period
@@ -310,3 +310,18 @@ def test_turnover_stored_by_day_is_moved_once(spark):
     assert "Join" not in plan.replace("BroadcastHashJoin", "")
     months = by_month.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.month("on_date")).alias("n")).collect()
     assert {r.n for r in months} == {1}
+
+
+def test_many_movements_are_shared_among_more_tasks(spark):
+    """The number of movements, not their size in bytes, bounds what a task of the balance job holds."""
+    accounts = spark.range(300).selectExpr("id AS account_rk", "'А' AS char_type", "DATE'2017-01-01' AS data_actual_date",
+                                           "DATE'2050-12-31' AS data_actual_end_date")
+    snapshot = spark.range(300).selectExpr("DATE'2017-12-31' AS on_date", "id AS account_rk", "1.00BD AS balance_out", "1.00BD AS balance_out_rub")
+    amount = "CAST(2 AS DECIMAL(23,8)) AS "
+    turnover = spark.range(300).selectExpr("DATE'2018-01-05' AS on_date", "id AS account_rk", *[
+        amount + c for c in ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")])
+    few, many = (balance_spans(snapshot, turnover, accounts, D(2017, 12, 31), D(2018, 1, 31), moves=n)
+                 for n in (0, 20 * MOVES_PER_TASK))
+    tasks = many.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 15 and sum(t["count"] for t in tasks) == 600
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
