@@ -13,6 +13,7 @@ from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.turnover import TURNOVER_COLUMNS, account_turnover
 from ledgerwerk.plans import landing
 from ledgerwerk.schemas import ETL_LOGS
+from ledgerwerk.sources import landing as landed
 from ledgerwerk.sources.tables import DetailLayer
 from ledgerwerk.sources.warehouse import Warehouse
 from ledgerwerk.streaming.jobs import CHANGED_DAYS, STREAM_TURNOVER, changes_of, streaming_account_turnover, streaming_failure_alerts
@@ -82,3 +83,18 @@ def test_turnover_follows_appended_files(spark, tmp_path):
     log = Warehouse.for_data(spark, folder).table(ETL_LOGS).where("process_name = 'TURNOVER_AFTER_INCREMENT'")
     landing.turnover_after_increment(spark, folder)
     assert log.count() == 2
+
+
+def test_many_small_files_are_parsed_by_several_tasks_and_logged_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "LINES_PER_TASK", 10)
+    # Made up for this test: twelve deliveries of eight postings, and two without a needed column.
+    header, row = "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount", "15-01-2018;1;2;10.5;10.5"
+    files = {f"ft_posting_f_{i:02}.csv": [header] + [row] * 8 for i in range(12)} | {f"ft_posting_f_x{i}.csv": ["oper_date", "15-01-2018"] for i in (1, 2)}
+    lines = spark.createDataFrame([(name, n + 1, line) for name, own in files.items() for n, line in enumerate(own)],
+                                  "file_name string, line_no long, line string").coalesce(1)
+    wh, area = Warehouse(spark, f"{tmp_path}/store", "many_files"), landed.LandingArea(lines).materialize()
+    assert area.rows().groupBy(F.spark_partition_id()).count().count() > 3 and area.rows().count() == 96
+    landing.append_posting_files(wh, area)
+    log = wh.table(ETL_LOGS)
+    assert {r.status: r["count"] for r in log.groupBy("status").count().collect()} == {"COMPLETED": 12, "FAILED": 2}
+    assert len(wh._paths(f"{wh.folder(ETL_LOGS)}/write=*")) == 2
