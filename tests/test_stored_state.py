@@ -119,3 +119,17 @@ def test_balances_take_no_more_digits_than_they_need(spark, tmp_path):
     assert rows.where("balance_out = -7.12").count() == 1 and rows.count() == 3
     stored = {dict(spark.read.parquet(f).dtypes)["balance_out"] for f in rows.inputFiles()}
     assert stored == {"decimal(23,8)", "decimal(17,2)"}
+
+
+def test_days_of_balances_share_files_and_are_replaced_one_by_one(spark, tmp_path):
+    wh, days = Warehouse(spark, str(tmp_path)), [dt.date(2018, 1, d) for d in range(1, 32)]
+    spans = spark.range(5000).selectExpr("DATE'2018-01-01' AS on_date", "DATE'2018-01-31' AS until", "id AS account_rk",
+                                         "CAST(rand(7) * 1000000 AS DECIMAL(17,2)) AS balance_out", "balance_out AS balance_out_rub")
+    wh.replace_slices(ACCOUNT_BALANCE, days_by_month(spans), days, arranged=True)
+    files = wh.table(ACCOUNT_BALANCE).inputFiles()
+    assert len(files) < 12 and sum(os.path.getsize(f.removeprefix("file://")) for f in files) < 5000 * 31 * 3
+    one = wh.table(ACCOUNT_BALANCE).where("on_date = DATE'2018-01-09' AND account_rk < 3")
+    wh.replace_slices(ACCOUNT_BALANCE, one)
+    wh.replace_slices(ACCOUNT_BALANCE, one.limit(0), [days[0]])
+    counts = {r.on_date: r["count"] for r in wh.table(ACCOUNT_BALANCE).groupBy("on_date").count().collect()}
+    assert counts == {d: 3 if d.day == 9 else 5000 for d in days[1:]}
