@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.errors import LedgerCheckError
 from ledgerwerk.functions.text import date_status, parse_amount, parse_date, parse_integer
-from ledgerwerk.operators.balances import ACCOUNTS_PER_TASK, BALANCE_SCHEMA, MOVES_PER_TASK, balance_range, balance_spans, days_by_month, opening_snapshot
+from ledgerwerk.operators.balances import ACCOUNTS_PER_TASK, BALANCE_SCHEMA, MOVES_PER_TASK, balance_range, balance_spans, days_by_month, each_day, on_days, opening_snapshot
 from ledgerwerk.operators.diff import cell_change_log, perturb_cells
 from ledgerwerk.operators.rates import RateCalendar
 from ledgerwerk.operators.report import form_101, report_period
@@ -325,3 +325,12 @@ def test_many_movements_are_shared_among_more_tasks(spark):
     tasks = many.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(tasks) > 15 and sum(t["count"] for t in tasks) == 600
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_some_days_are_laid_out_alone(spark):
+    spans = spark.createDataFrame([(D(2018, 1, 1), D(2018, 2, 9), 1, 10, 10), (D(2018, 2, 10), D(2018, 3, 31), 1, 15, 15), (D(2018, 2, 1), D(2018, 2, 2), 2, 7, 7)],
+                                  "on_date date, until date, account_rk long, balance_out int, balance_out_rub int")
+    days = [D(2017, 12, 31), D(2018, 2, 1), D(2018, 2, 10)]
+    found = on_days(spans, days)
+    assert sorted(found.collect()) == sorted(each_day(spans).where(F.col("on_date").isin(days)).collect()) and found.count() == 3
+    assert "sequence" not in found._jdf.queryExecution().toString()
